@@ -8,8 +8,21 @@ outputs put them in a fresh run folder under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .operators import linkage, panel, quality
+from pyspark.sql import functions as F
+
+from .operators import audit, linkage, owners, panel, quality
+from .schema import (
+    ENROLLMENT_FIELDS,
+    FIELDS_BY_TABLE,
+    KEY_ALIASES,
+    LANDED_TABLES,
+    PCT_ALIASES,
+    QUALITY_FIELDS,
+    QUALITY_STAR_ALIASES,
+    SURVEY_STAR_ALIASES,
+)
+from .sources import landed
+from .sources.landed import DATE
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .sources.tables import read_table
 from .storage import run_folder
@@ -128,3 +141,131 @@ def panel_invariants(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return panel.panel_coverage_gaps(_panel(spark, folder))
+
+
+def panel_as_of(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The panel an earlier build saw: only rows landed by ``as_of``.
+
+    ``as_of`` defaults to one late-landing window (seven days) after the
+    newest quality pull, the point a scheduled build would treat that pull
+    as final.
+    """
+    q, o, e = _q(spark, folder), _o(spark, folder), _e(spark, folder)
+    if as_of is None:
+        as_of = q.select(
+            (F.max(DATE).cast("timestamp_ntz") + F.make_dt_interval(F.lit(audit.LATE_DAYS))).alias("_t")
+        ).scalar()
+    elif isinstance(as_of, str):
+        as_of = F.lit(as_of).cast("timestamp_ntz")
+
+    def kept(df: DataFrame) -> DataFrame:
+        return df.where(F.col("landed_at") <= as_of)
+
+    return panel.build_panel(
+        quality.prepare_quality(kept(q)), linkage.ownership_from_history(kept(o), kept(e))
+    )
+
+
+# Owner reports ---------------------------------------------------------------
+
+
+def _linked(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage.linked_owners(_o(spark, folder), _e(spark, folder))
+
+
+def owner_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.owner_portfolio(_linked(spark, folder))
+
+
+def top_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.top_owners(owners.owner_portfolio(_linked(spark, folder)))
+
+
+def owner_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.owner_tenure(_linked(spark, folder))
+
+
+def owner_set_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.owner_set_changes(_linked(spark, folder))
+
+
+def enrollment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.enrollment_changes(linkage.bridge_distinct(_e(spark, folder)))
+
+
+def multi_ccn_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.multi_ccn_enrollments(linkage.bridge_distinct(_e(spark, folder)))
+
+
+def approx_distinct_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.approx_distinct_owners(_linked(spark, folder))
+
+
+def keyword_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.keyword_flag_counts(linkage.prepare_owners(_o(spark, folder)))
+
+
+def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.keyword_hit_counts(linkage.prepare_owners(_o(spark, folder)))
+
+
+def orphan_owner_report(spark: SparkSession, folder: str) -> DataFrame:
+    o, e = _o(spark, folder), _e(spark, folder)
+    return owners.orphan_owner_report(
+        linkage.prepare_owners(o), linkage.bridge_distinct(e), linkage.snapshot_pairing(o, e)
+    )
+
+
+# Landed-table audits ---------------------------------------------------------
+
+
+def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    out = None
+    for table, fields in FIELDS_BY_TABLE.items():
+        report = landed.resolve_aliases(read_table(spark, folder, table), fields, table)
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def key_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    q = audit.key_cleaning_report(_q(spark, folder), QUALITY_FIELDS[0], "quality_history")
+    e = audit.key_cleaning_report(_e(spark, folder), ENROLLMENT_FIELDS[1], "enrollment_history")
+    return q.unionByName(e)
+
+
+def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = None
+    for table in ("quality_history", "owner_history", "enrollment_history"):
+        report = audit.late_landing_report(read_table(spark, folder, table), table)
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {key: read_table(spark, folder, table) for key, table in LANDED_TABLES.items()}
+    return audit.snapshot_inventory(read_table(spark, folder, "source_registry"), tables)
+
+
+def _columns(df: DataFrame, names: tuple[str, ...]) -> list[DataFrame]:
+    return [df.select(n) for n in names if n in df.columns]
+
+
+def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
+    q, e = _q(spark, folder), _e(spark, folder)
+    raw = audit.distinct_texts(_columns(q, KEY_ALIASES) + _columns(e, KEY_ALIASES), "raw_key")
+    return audit.normalize_key_report(raw)
+
+
+def lenient_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    q, o = _q(spark, folder), _o(spark, folder)
+    ratings = QUALITY_STAR_ALIASES + SURVEY_STAR_ALIASES
+    raw = audit.distinct_texts(_columns(q, ratings) + _columns(o, PCT_ALIASES), "raw_text")
+    return audit.lenient_numeric_report(raw)
+
+
+def measure_period_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.measure_period_parse(read_table(spark, folder, "measure_periods"))
+
+
+def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.approx_rating_quantiles(quality.prepare_quality(_q(spark, folder)))
