@@ -21,7 +21,7 @@ from .schema import (
     QUALITY_STAR_ALIASES,
     SURVEY_STAR_ALIASES,
 )
-from .sources import landed
+from .sources import catalogs, landed
 from .sources.landed import DATE
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .sources.tables import read_table
@@ -269,3 +269,61 @@ def measure_period_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return audit.approx_rating_quantiles(quality.prepare_quality(_q(spark, folder)))
+
+
+# Catalogs ----------------------------------------------------------------------
+
+
+def _registry(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "source_registry")
+
+
+def _fetches(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalog_fetches")
+
+
+def _winners(spark: SparkSession, folder: str) -> DataFrame:
+    items = catalogs.catalog_items(_fetches(spark, folder))
+    return catalogs.newest_match(catalogs.title_match_join(_registry(spark, folder), items))
+
+
+def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.catalog_scan(_fetches(spark, folder))
+
+
+def distribution_id(spark: SparkSession, folder: str) -> DataFrame:
+    items = catalogs.catalog_items(_fetches(spark, folder))
+    return items.where(F.col("portal") == "pdc").select("run_date", "position", "dataset_id")
+
+
+def uuid_from_url(spark: SparkSession, folder: str) -> DataFrame:
+    items = catalogs.catalog_items(_fetches(spark, folder))
+    return items.where(F.col("portal") == "dcat").select("run_date", "position", "dataset_id")
+
+
+def title_match_join(spark: SparkSession, folder: str) -> DataFrame:
+    items = catalogs.catalog_items(_fetches(spark, folder))
+    matches = catalogs.title_match_join(_registry(spark, folder), items)
+    return matches.select("run_date", "key", "position", "title", "modified")
+
+
+def newest_match(spark: SparkSession, folder: str) -> DataFrame:
+    return _winners(spark, folder).select("run_date", "key", "position", "title", "modified", "has_id")
+
+
+def unresolved_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.unresolved_sources(_registry(spark, folder), _fetches(spark, folder), _winners(spark, folder))
+
+
+def title_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    registry, fetches = _registry(spark, folder), _fetches(spark, folder)
+    unresolved = catalogs.unresolved_sources(registry, fetches, _winners(spark, folder))
+    return catalogs.title_suggestions(unresolved, catalogs.catalog_items(fetches), registry)
+
+
+def resolve_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.resolve_sources(_registry(spark, folder), _fetches(spark, folder))
+
+
+def distribution_id_history(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.distribution_id_history(catalogs.resolved_ids(_winners(spark, folder)))
