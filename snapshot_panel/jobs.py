@@ -21,8 +21,9 @@ from .schema import (
     QUALITY_STAR_ALIASES,
     SURVEY_STAR_ALIASES,
 )
-from .sources import catalogs, landed
-from .sources.landed import DATE
+from .sources import catalogs, landed, pages
+from .sources.landed import DATE, ORDINAL
+from .plans import refresh, resume
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .sources.tables import read_table
 from .storage import run_folder
@@ -327,3 +328,90 @@ def resolve_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def distribution_id_history(spark: SparkSession, folder: str) -> DataFrame:
     return catalogs.distribution_id_history(catalogs.resolved_ids(_winners(spark, folder)))
+
+
+# Stored pages --------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "api_pages")
+
+
+def page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_validation(_pages(spark, folder))
+
+
+def header_collision_check(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.header_collisions(_pages(spark, folder))
+
+
+def snake_case(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.snake_case_report(_pages(spark, folder))
+
+
+def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.ingest_records(_pages(spark, folder))
+
+
+def _history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        "hha_quality": _q(spark, folder),
+        "hha_owners": _o(spark, folder),
+        "hha_enrollments": _e(spark, folder),
+    }
+
+
+def _rebuild(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> DataFrame:
+    return _build_from_snapshots(
+        spark,
+        tables["hha_quality"],
+        tables.get("hha_owners"),
+        tables.get("hha_enrollments"),
+        run_folder(spark, job),
+    )
+
+
+def quarterly_refresh(spark: SparkSession, folder: str, max_pages: int = 0) -> DataFrame:
+    """Ingest the newest pull, land it next to the history, rebuild everything."""
+    store = run_folder(spark, "snapshots")
+    tables = refresh.refresh_history(spark, _pages(spark, folder), _history(spark, folder), store, max_pages)
+    return _rebuild(spark, tables, "refresh")
+
+
+def full_run(spark: SparkSession, folder: str, max_pages: int = 0) -> DataFrame:
+    """Resolve ids from the newest catalog fetch, ingest matching pages, rebuild.
+
+    Page series whose dataset id differs from the resolved one are skipped.
+    """
+    fetches = _fetches(spark, folder)
+    newest = fetches.select(F.max("run_date")).scalar()
+    resolved = catalogs.resolve_sources(_registry(spark, folder), fetches.where(F.col("run_date") == newest))
+    wanted = resolved.select(F.col("key").alias("source_key"), "dataset_id", "run_date")
+    api = _pages(spark, folder).join(F.broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_semi")
+    store = run_folder(spark, "snapshots")
+    tables = refresh.refresh_history(spark, api, _history(spark, folder), store, max_pages)
+    return _rebuild(spark, tables, "full-run")
+
+
+def snapshot_upsert(spark: SparkSession, folder: str, overwrite: bool = True) -> DataFrame:
+    """Per (source, date) after landing the newest pull over the history."""
+    api = _pages(spark, folder)
+    history = _history(spark, folder)
+    records = pages.ingest_records(api)
+    fresh = refresh.new_snapshots(api, history, records)
+    out = None
+    for key, new in fresh.items():
+        merged = refresh.upsert_snapshots(history[key], new, overwrite)
+        per_date = merged.select(DATE, ORDINAL, "_from_new_pull").distinct().groupBy(DATE).agg(
+            F.count(F.lit(1)).alias("records"), F.bool_or("_from_new_pull").alias("from_new_pull")
+        )
+        report = per_date.select(F.lit(key).alias("source_key"), DATE, "records", "from_new_pull")
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest into a snapshot store with restart-safe landing, then read it back."""
+    store = run_folder(spark, "ingest")
+    resume.resume_ingest(_pages(spark, folder), store)
+    return resume.read_store(spark, store)
