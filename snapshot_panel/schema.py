@@ -6,8 +6,6 @@ Callers with other sources pass their own ``Field`` tuples to the operators.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from .sources.landed import ORDINAL, Field
 
 # Published names of the agency key (CMS Certification Number).
@@ -38,18 +36,20 @@ QUALITY_FIELDS = (
     Field("declared_ownership_type", OWNERSHIP_TYPE_ALIASES),
 )
 
+# Only the agency key and the quality rating stop a build when a date lacks
+# them; a roster or bridge date without enrollment ids simply links nothing.
 OWNER_FIELDS = (
-    Field("enrollment_id", ENROLLMENT_ID_ALIASES, required=True),
+    Field("enrollment_id", ENROLLMENT_ID_ALIASES),
     # Without an owner-id column every record is its own owner.
-    Field("owner_id", OWNER_ID_ALIASES, fallback=F.col(ORDINAL).cast("string")),
+    Field("owner_id", OWNER_ID_ALIASES, fallback=f"cast({ORDINAL} as string)"),
     # Without a type column no owner can be financial.
-    Field("owner_type", OWNER_TYPE_ALIASES, fallback=F.lit("")),
+    Field("owner_type", OWNER_TYPE_ALIASES, fallback="''"),
     Field("pct", PCT_ALIASES),
 )
 
 ENROLLMENT_FIELDS = (
-    Field("enrollment_id", ENROLLMENT_ID_ALIASES, required=True),
-    Field("ccn", KEY_ALIASES, required=True),
+    Field("enrollment_id", ENROLLMENT_ID_ALIASES),
+    Field("ccn", KEY_ALIASES),
 )
 
 # Landed table of each registered source key.

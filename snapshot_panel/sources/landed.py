@@ -33,13 +33,13 @@ class Field:
 
     ``aliases`` are in priority order. ``required`` fields fail the job when a
     date carries none of them; otherwise ``fallback`` (an expression over the
-    record) or NULL is used.
+    record, as SQL text) or NULL is used.
     """
 
     name: str
     aliases: tuple[str, ...]
     required: bool = False
-    fallback: Column | None = None
+    fallback: str | None = None
 
 
 def _choice(name: str) -> str:
@@ -91,12 +91,12 @@ def conform(
     cols = [F.col(k) if k in records.columns else F.lit(None).cast("string").alias(k) for k in keep]
     for f in fields:
         chosen = F.col(_choice(f.name))
-        value = None
-        for a in f.aliases:
-            if a in records.columns:
-                value = (value if value is not None else F).when(chosen == a, F.col(a).cast("string"))
-        if value is None:
-            value = F.lit(None).cast("string")
+        options = [a for a in f.aliases if a in records.columns]
+        value = F.lit(None).cast("string")
+        if options:
+            value = F.when(chosen == options[0], F.col(options[0]).cast("string"))
+            for a in options[1:]:
+                value = value.when(chosen == a, F.col(a).cast("string"))
         if f.required:
             missing = F.raise_error(
                 F.concat(
@@ -106,7 +106,7 @@ def conform(
             )
             value = F.when(chosen.isNull(), missing.cast("string")).otherwise(value)
         elif f.fallback is not None:
-            value = F.when(chosen.isNull(), f.fallback).otherwise(value)
+            value = F.when(chosen.isNull(), F.expr(f.fallback)).otherwise(value)
         cols.append(value.alias(f.name))
     return joined.select(*cols)
 
