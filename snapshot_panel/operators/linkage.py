@@ -15,15 +15,14 @@ from ..schema import ENROLLMENT_FIELDS, OWNER_FIELDS
 from ..sources.landed import DATE, ORDINAL, conform, distinct_records
 
 
-def prepare_owners(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
-    """One row per owner record with the fields the roll-up needs.
+def owner_records(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
+    """Conformed owner rows, repeats of a record still present.
 
     The enrollment id is stripped; owner id and type stay as delivered. The
     percentage is parsed leniently and the financial flag comes from the
     owner-type keywords.
     """
-    records = distinct_records(owner_history)
-    conformed = conform(records, fields, table_name="owners")
+    conformed = conform(owner_history, fields, table_name="owners")
     return conformed.select(
         DATE,
         ORDINAL,
@@ -35,6 +34,11 @@ def prepare_owners(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
     )
 
 
+def prepare_owners(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
+    """One row per owner record (repeats of a (date, ordinal) pair collapsed)."""
+    return distinct_records(owner_records(owner_history, fields))
+
+
 def bridge_distinct(enrollment_history: DataFrame, fields=ENROLLMENT_FIELDS) -> DataFrame:
     """Distinct cleaned (bridge_date, enrollment_id, ccn) pairs of each snapshot."""
     conformed = conform(enrollment_history, fields, keep=(DATE,), table_name="enrollments")
@@ -87,15 +91,20 @@ def prepare_ownership(linked: DataFrame) -> DataFrame:
     """One row per (ccn, snapshot_date) of linked owner records.
 
     owner_count counts distinct owner ids, all NULL ids together as one
-    owner. financial_owner_count counts rows, so an owner listed twice counts
-    twice and may exceed owner_count. Two aggregation levels replace a
-    distinct count: the first collapses (agency, date, owner), which also
-    spreads one very large owner across all the agencies it holds.
+    owner. financial_owner_count counts records, so an owner listed twice
+    counts twice and may exceed owner_count. Three hash aggregations replace
+    a sort-based dedupe and a distinct count: the first collapses repeated
+    records, the second (agency, date, owner), which also spreads one very
+    large owner across all the agencies it holds.
     """
-    per_owner = linked.groupBy("ccn", DATE, "owner_id").agg(
-        F.count_if("is_financial").alias("_financial_rows"),
+    per_record = linked.groupBy("ccn", DATE, "owner_id", ORDINAL).agg(
+        F.max("is_financial").alias("_financial"),
         F.max("pct").alias("_pct"),
     )
+    per_owner = per_record.groupBy("ccn", DATE, "owner_id").agg(
+        F.count_if("_financial").alias("_financial_rows"),
+        F.max("_pct").alias("_pct"),
+    )
     rolled = per_owner.groupBy("ccn", DATE).agg(
         (F.count("owner_id") + F.max(F.col("owner_id").isNull().cast("long"))).alias("owner_count"),
         F.sum("_financial_rows").alias("financial_owner_count"),
@@ -112,14 +121,21 @@ def prepare_ownership(linked: DataFrame) -> DataFrame:
 
 
 def ownership_from_history(owner_history: DataFrame, enrollment_history: DataFrame) -> DataFrame:
-    """prepare_ownership straight from the two landed tables."""
-    return prepare_ownership(linked_owners(owner_history, enrollment_history))
+    """prepare_ownership straight from the two landed tables.
+
+    Repeated records are collapsed inside the roll-up, so the owner rows
+    are never deduplicated on their own.
+    """
+    return prepare_ownership(linked_owners(owner_history, enrollment_history, collapse_repeats=False))
 
 
-def linked_owners(owner_history: DataFrame, enrollment_history: DataFrame) -> DataFrame:
+def linked_owners(
+    owner_history: DataFrame, enrollment_history: DataFrame, collapse_repeats: bool = True
+) -> DataFrame:
     """bridge_join straight from the two landed tables."""
+    owners = prepare_owners(owner_history) if collapse_repeats else owner_records(owner_history)
     return bridge_join(
-        prepare_owners(owner_history),
+        owners,
         bridge_distinct(enrollment_history),
         snapshot_pairing(owner_history, enrollment_history),
     )

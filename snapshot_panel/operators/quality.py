@@ -76,14 +76,13 @@ def dedupe_keep_first(quality_history: DataFrame, fields=QUALITY_FIELDS) -> Data
 def snapshot_history(quality_history: DataFrame, fields=QUALITY_FIELDS) -> DataFrame:
     """Every quality record under one schema, values as delivered."""
     raw = tuple(replace(f, required=False, fallback=None) for f in fields)
-    records = distinct_records(quality_history)
     conformed = conform(
-        records,
+        quality_history,
         raw,
         keep=(DATE, ORDINAL, "source_dataset_id", "provider_name", "state"),
         table_name="quality",
     )
-    return conformed.select(
+    return distinct_records(conformed).select(
         DATE,
         ORDINAL,
         "source_dataset_id",
