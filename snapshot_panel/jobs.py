@@ -415,3 +415,7 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = run_folder(spark, "ingest")
     resume.resume_ingest(_pages(spark, folder), store)
     return resume.read_store(spark, store)
+
+
+def shared_owner_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.shared_owner_clusters(_linked(spark, folder))
