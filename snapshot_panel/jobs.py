@@ -24,6 +24,7 @@ from .schema import (
 from .sources import catalogs, landed, pages
 from .sources.landed import DATE, ORDINAL
 from .plans import refresh, resume
+from .streaming import pages as page_stream
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .sources.tables import read_table
 from .storage import run_folder
@@ -419,3 +420,15 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_owner_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return owners.shared_owner_clusters(_linked(spark, folder))
+
+
+def streaming_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored pages through the continuous ingest; return what it emitted."""
+    run = run_folder(spark, "page-stream")
+    source = _pages(spark, folder)
+    stream = spark.readStream.schema(source.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{folder.rstrip('/')}/api_pages.parque[t]"
+    )
+    query = page_stream.start(stream, f"{run}/store", f"{run}/checkpoint")
+    query.awaitTermination()
+    return page_stream.emitted_records(spark, f"{run}/store")
