@@ -432,3 +432,12 @@ def streaming_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     query = page_stream.start(stream, f"{run}/store", f"{run}/checkpoint")
     query.awaitTermination()
     return page_stream.emitted_records(spark, f"{run}/store")
+
+
+def ownership_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.ownership_event_study(_panel(spark, folder))
+
+
+def measure_period_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    periods = audit.measure_period_parse(read_table(spark, folder, "measure_periods"))
+    return panel.measure_period_alignment(_panel(spark, folder), periods)

@@ -253,3 +253,64 @@ def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
         "snapshots",
         (F.col("_last_pos") - F.col("_first_pos") + 1 - F.col("snapshots")).cast("long").alias("missing"),
     )
+
+
+def ownership_event_study(panel: DataFrame, window: int = 4) -> DataFrame:
+    """Mean rating change by quarters relative to an agency's first financial transition.
+
+    Event time counts an agency's own panel rows (0 = the row where it first
+    became financially owned, -1 the row before, and so on) within
+    ``window`` rows on either side. Agencies that never transition are the
+    comparison group, reported with event_time NULL. One window per agency
+    locates the event; one aggregation by event time follows.
+    """
+    w = agency_window()
+    ranked = panel.select(
+        "ccn",
+        DATE,
+        "quality_star",
+        "quality_star_delta",
+        "became_financially_owned",
+        F.row_number().over(w).alias("_pos"),
+        F.min(F.when(F.col("became_financially_owned"), F.col(DATE))).over(
+            Window.partitionBy("ccn")
+        ).alias("_event_date"),
+    )
+    event_pos = F.min(F.when(F.col(DATE) == F.col("_event_date"), F.col("_pos"))).over(Window.partitionBy("ccn"))
+    timed = ranked.withColumn("event_time", (F.col("_pos") - event_pos).cast("int"))
+    treated = timed.where(F.col("_event_date").isNotNull() & (F.abs("event_time") <= window))
+    control = timed.where(F.col("_event_date").isNull()).withColumn("event_time", F.lit(None).cast("int"))
+    rows = treated.unionByName(control)
+    return rows.groupBy("event_time").agg(
+        F.count_distinct("ccn").alias("agencies"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("quality_star").alias("rated"),
+        F.avg("quality_star").alias("mean_quality_star"),
+        F.count("quality_star_delta").alias("n_delta"),
+        F.avg("quality_star_delta").alias("mean_quality_star_delta"),
+    )
+
+
+def measure_period_alignment(panel: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each panel row with the measurement period its pull's ratings describe.
+
+    The period of a pull spans its parsed measures: the earliest start and
+    the latest end among measure rows of the same pull date. The per-pull
+    summary is one row per pull, so it is broadcast onto the panel.
+    """
+    per_pull = periods.groupBy(DATE).agg(
+        F.min("period_start").alias("period_start"),
+        F.max("period_end").alias("period_end"),
+        F.count_if(F.col("period_start").isNull()).alias("unparsed_measures"),
+    )
+    return panel.join(F.broadcast(per_pull), DATE, "left").select(
+        "ccn",
+        DATE,
+        "period_start",
+        "period_end",
+        F.datediff(F.col(DATE), F.col("period_end")).alias("days_after_period_end"),
+        "quality_star",
+        "any_financial_owner",
+        "became_financially_owned",
+        F.coalesce("unparsed_measures", F.lit(0)).cast("long").alias("unparsed_measures"),
+    )
