@@ -192,21 +192,19 @@ def financial_entry_rating_moves(panel: DataFrame) -> DataFrame:
 def panel_invariants(panel: DataFrame) -> DataFrame:
     """Violations of the panel's laws, one row per check.
 
-    Duplicate keys are counted with a group-by on the key; the other checks
-    are row predicates. A first row is one with no previous owner count.
+    One aggregation by panel key counts rows and rule breaks per key (rows
+    beyond the first are duplicates); a global sum then totals them. A first
+    row is one with no previous owner count.
     """
-    per_key = panel.groupBy("ccn", DATE).agg(F.count(F.lit(1)).alias("_n"))
-    dupes = per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_key"))
     flagged = F.col("became_financially_owned")
-    checks = panel.agg(
+    per_key = panel.groupBy("ccn", DATE).agg(
+        (F.count(F.lit(1)) - 1).alias("duplicate_key"),
         F.count_if(flagged & ~F.col("any_financial_owner")).alias("transition_without_flag"),
         F.count_if(flagged & F.col("prev_owner_count").isNull()).alias("first_row_transition"),
         F.count_if(F.col("any_financial_owner") != (F.col("financial_owner_count") > 0)).alias(
             "flag_count_mismatch"
         ),
-        F.count_if(F.col("financial_owner_count") > F.col("owner_count")).alias(
-            "financial_exceeds_owners"
-        ),
+        F.count_if(F.col("financial_owner_count") > F.col("owner_count")).alias("financial_exceeds_owners"),
     )
     names = (
         "duplicate_key",
@@ -215,19 +213,14 @@ def panel_invariants(panel: DataFrame) -> DataFrame:
         "flag_count_mismatch",
         "financial_exceeds_owners",
     )
-    both = _side_by_side(dupes, checks)
-    return both.select(
+    totals = per_key.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    return totals.select(
         F.expr(
             f"stack({len(names)}, " + ", ".join(f"'{n}', {n}" for n in names) + ") as (check, violations)"
         )
     ).select("check", F.col("violations").cast("long").alias("violations"))
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates next to each other without a cross join."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
     """Per agency: span of its history and how many panel dates inside it are missing.
 
