@@ -441,3 +441,7 @@ def ownership_event_study(spark: SparkSession, folder: str) -> DataFrame:
 def measure_period_alignment(spark: SparkSession, folder: str) -> DataFrame:
     periods = audit.measure_period_parse(read_table(spark, folder, "measure_periods"))
     return panel.measure_period_alignment(_panel(spark, folder), periods)
+
+
+def owner_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return owners.owner_name_resolution(_o(spark, folder))

@@ -120,15 +120,16 @@ def measure_period_parse(measure_periods: DataFrame) -> DataFrame:
     records = distinct_records(measure_periods)
     text = strip("measure_date_range")
     ok = text.rlike(_RANGE)
-    start = F.when(ok, F.regexp_extract(text, _RANGE, 1))
-    end = F.when(ok, F.regexp_extract(text, _RANGE, 2))
+    start = _parse_day(F.when(ok, F.regexp_extract(text, _RANGE, 1)))
+    end = _parse_day(F.when(ok, F.regexp_extract(text, _RANGE, 2)))
+    both = start.isNotNull() & end.isNotNull()
     return records.select(
         DATE,
         ORDINAL,
         F.upper(strip("measure_code")).alias("measure_code"),
         "measure_name",
-        _parse_day(start).alias("period_start"),
-        _parse_day(end).alias("period_end"),
+        F.when(both, start).alias("period_start"),
+        F.when(both, end).alias("period_end"),
     )
 
 
