@@ -25,6 +25,7 @@ from .sources import catalogs, landed, pages
 from .sources.landed import DATE, ORDINAL
 from .plans import refresh, resume
 from .streaming import pages as page_stream
+from .streaming import panel as panel_stream
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .sources.tables import read_table
 from .storage import run_folder
@@ -445,3 +446,16 @@ def measure_period_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return owners.owner_name_resolution(_o(spark, folder))
+
+
+def incremental_panel_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the three landed tables through panel maintenance; return the panel."""
+    run = run_folder(spark, "panel-stream")
+    streams = {}
+    for table in panel_stream.TABLES:
+        schema = read_table(spark, folder, table).schema
+        streams[table] = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+            f"{folder.rstrip('/')}/{table}.parque[t]"
+        )
+    panel_stream.start(streams, f"{run}/store", f"{run}/checkpoint").awaitTermination()
+    return panel_stream.maintained_panel(spark, f"{run}/store")

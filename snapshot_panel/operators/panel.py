@@ -48,57 +48,60 @@ def agency_window():
     return Window.partitionBy("ccn").orderBy(DATE)
 
 
-def build_panel(quality: DataFrame, ownership: DataFrame | None = None) -> DataFrame:
-    """The sixteen-column panel from prepared quality and ownership rows.
+BASE_COLUMNS = PANEL_COLUMNS[:11]
+
+
+def attach_ownership(quality: DataFrame, ownership: DataFrame | None = None) -> DataFrame:
+    """Panel columns 1-11: quality rows with their ownership, zero-filled.
 
     Both inputs are aggregates keyed by (ccn, snapshot_date), so the left
-    join meets co-partitioned sides; the one window then shuffles panel rows
-    by agency. With no ownership the panel is quality-only.
+    join meets co-partitioned sides.
     """
     if ownership is None:
-        joined = quality.select(
+        return quality.select(
             *quality.columns,
             F.lit(0).cast("long").alias("owner_count"),
             F.lit(0).cast("long").alias("financial_owner_count"),
             F.lit(False).alias("any_financial_owner"),
             F.lit(None).cast("double").alias("max_owner_pct"),
         )
-    else:
-        joined = quality.join(ownership, ["ccn", DATE], "left").select(
-            *[quality[c] for c in quality.columns],
-            F.coalesce(ownership["owner_count"], F.lit(0).cast("long")).alias("owner_count"),
-            F.coalesce(ownership["financial_owner_count"], F.lit(0).cast("long")).alias(
-                "financial_owner_count"
-            ),
-            F.coalesce(ownership["any_financial_owner"], F.lit(False)).alias("any_financial_owner"),
-            ownership["max_owner_pct"].cast("double").alias("max_owner_pct"),
-        )
+    return quality.join(ownership, ["ccn", DATE], "left").select(
+        *[quality[c] for c in quality.columns],
+        F.coalesce(ownership["owner_count"], F.lit(0).cast("long")).alias("owner_count"),
+        F.coalesce(ownership["financial_owner_count"], F.lit(0).cast("long")).alias("financial_owner_count"),
+        F.coalesce(ownership["any_financial_owner"], F.lit(False)).alias("any_financial_owner"),
+        ownership["max_owner_pct"].cast("double").alias("max_owner_pct"),
+    )
+
+
+def add_lags(base: DataFrame) -> DataFrame:
+    """Panel columns 12-16 from each agency's previous row, however old.
+
+    One window partitioned by agency; partitions hold one row per snapshot,
+    so they stay small whatever the number of agencies.
+    """
     w = agency_window()
     prev_star = F.lag("quality_star").over(w)
     prev_count = F.lag("owner_count").over(w)
     prev_flag = F.lag("any_financial_owner").over(w)
-    return joined.select(
-        "ccn",
-        DATE,
-        "provider_name",
-        "state",
-        "quality_star",
-        "survey_star",
-        "declared_ownership_type",
-        "owner_count",
-        "financial_owner_count",
-        "any_financial_owner",
-        "max_owner_pct",
+    return base.select(
+        *BASE_COLUMNS,
         prev_star.alias("prev_quality_star"),
         (F.col("quality_star") - prev_star).alias("quality_star_delta"),
         prev_count.alias("prev_owner_count"),
         (F.col("owner_count") - prev_count).alias("owner_count_delta"),
-        F.coalesce(~prev_flag & F.col("any_financial_owner"), F.lit(False)).alias(
-            "became_financially_owned"
-        ),
+        F.coalesce(~prev_flag & F.col("any_financial_owner"), F.lit(False)).alias("became_financially_owned"),
     )
 
 
+def build_panel(quality: DataFrame, ownership: DataFrame | None = None) -> DataFrame:
+    """The sixteen-column panel from prepared quality and ownership rows.
+
+    With no ownership the panel is quality-only.
+    """
+    return add_lags(attach_ownership(quality, ownership))
+
+
 def transition_rows(panel: DataFrame) -> DataFrame:
     """Panel rows where an agency became financially owned."""
     return panel.where(F.col("became_financially_owned"))
