@@ -89,3 +89,11 @@ def test_snake_case(spark, header, expected):
     assert snake_case(header) == expected
     assert one_column(spark, [header], snake_case_column) == [expected]
     assert one_column(spark, [expected], snake_case_column) == [expected]
+
+
+@pytest.mark.parametrize("raw", [" 7001 ", "　7001 ", "\x1f7001\x85", " 7001\t\n"])
+def test_strip_matches_python(spark, raw):
+    from snapshot_panel.functions.text import strip
+
+    assert one_column(spark, [raw], strip) == [raw.strip()]
+    assert one_column(spark, [raw], normalize_key) == ["007001"]
