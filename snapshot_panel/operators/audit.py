@@ -20,9 +20,7 @@ LATE_DAYS = 7
 
 def key_cleaning_report(records: DataFrame, key_field: Field, table_name: str) -> DataFrame:
     """Per date: records, and how many keys cleaning nulled, rewrote or left non-numeric."""
-    raw = distinct_records(
-        conform(records, (replace(key_field, required=False),), table_name=table_name)
-    )
+    raw = conform(records, (replace(key_field, required=False),), table_name=table_name)
     cleaned = normalize_key(F.col(key_field.name))
     keyed = raw.select(DATE, F.col(key_field.name).alias("_raw"), cleaned.alias("_key"))
     present = F.col("_key").isNotNull()

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.text import keyword_flag, lenient_numeric, normalize_key, strip
 from ..schema import ENROLLMENT_FIELDS, OWNER_FIELDS
-from ..sources.landed import DATE, ORDINAL, conform, distinct_records
+from ..sources.landed import DATE, ORDINAL, conform
 
 
 def owner_records(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
-    """Conformed owner rows, repeats of a record still present.
+    """Conformed owner records, one row per (snapshot_date, row_ordinal).
 
     The enrollment id is stripped; owner id and type stay as delivered. The
     percentage is parsed leniently and the financial flag comes from the
@@ -36,7 +36,7 @@ def owner_records(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
 
 def prepare_owners(owner_history: DataFrame, fields=OWNER_FIELDS) -> DataFrame:
     """One row per owner record (repeats of a (date, ordinal) pair collapsed)."""
-    return distinct_records(owner_records(owner_history, fields))
+    return owner_records(owner_history, fields)
 
 
 def bridge_distinct(enrollment_history: DataFrame, fields=ENROLLMENT_FIELDS) -> DataFrame:
@@ -92,19 +92,14 @@ def prepare_ownership(linked: DataFrame) -> DataFrame:
 
     owner_count counts distinct owner ids, all NULL ids together as one
     owner. financial_owner_count counts records, so an owner listed twice
-    counts twice and may exceed owner_count. Three hash aggregations replace
-    a sort-based dedupe and a distinct count: the first collapses repeated
-    records, the second (agency, date, owner), which also spreads one very
-    large owner across all the agencies it holds.
+    counts twice and may exceed owner_count. Two hash aggregations replace a
+    distinct count: the first collapses (agency, date, owner), which also
+    spreads one very large owner across all the agencies it holds.
     """
-    per_record = linked.groupBy("ccn", DATE, "owner_id", ORDINAL).agg(
-        F.max("is_financial").alias("_financial"),
+    per_owner = linked.groupBy("ccn", DATE, "owner_id").agg(
+        F.count_if("is_financial").alias("_financial_rows"),
         F.max("pct").alias("_pct"),
     )
-    per_owner = per_record.groupBy("ccn", DATE, "owner_id").agg(
-        F.count_if("_financial").alias("_financial_rows"),
-        F.max("_pct").alias("_pct"),
-    )
     rolled = per_owner.groupBy("ccn", DATE).agg(
         (F.count("owner_id") + F.max(F.col("owner_id").isNull().cast("long"))).alias("owner_count"),
         F.sum("_financial_rows").alias("financial_owner_count"),
@@ -123,19 +118,14 @@ def prepare_ownership(linked: DataFrame) -> DataFrame:
 def ownership_from_history(owner_history: DataFrame, enrollment_history: DataFrame) -> DataFrame:
     """prepare_ownership straight from the two landed tables.
 
-    Repeated records are collapsed inside the roll-up, so the owner rows
-    are never deduplicated on their own.
     """
-    return prepare_ownership(linked_owners(owner_history, enrollment_history, collapse_repeats=False))
+    return prepare_ownership(linked_owners(owner_history, enrollment_history))
 
 
-def linked_owners(
-    owner_history: DataFrame, enrollment_history: DataFrame, collapse_repeats: bool = True
-) -> DataFrame:
+def linked_owners(owner_history: DataFrame, enrollment_history: DataFrame) -> DataFrame:
     """bridge_join straight from the two landed tables."""
-    owners = prepare_owners(owner_history) if collapse_repeats else owner_records(owner_history)
     return bridge_join(
-        owners,
+        prepare_owners(owner_history),
         bridge_distinct(enrollment_history),
         snapshot_pairing(owner_history, enrollment_history),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lenient_numeric, normalize_key
 from ..schema import QUALITY_FIELDS
-from ..sources.landed import DATE, ORDINAL, conform, distinct_records
+from ..sources.landed import DATE, ORDINAL, conform
 
 QUALITY_COLUMNS = (
     "ccn",
@@ -23,9 +23,8 @@ QUALITY_COLUMNS = (
 
 
 def cleaned_quality_records(quality_history: DataFrame, fields=QUALITY_FIELDS) -> DataFrame:
-    """Every quality record with a cleaned key, before deduplication.
+    """Every quality record (repeats collapsed) with a cleaned key.
 
-    Repeats of a record are still present; they carry the same row_ordinal.
     Records whose key cleans to NULL are dropped.
     """
     conformed = conform(
@@ -47,8 +46,8 @@ def prepare_quality(quality_history: DataFrame, fields=QUALITY_FIELDS) -> DataFr
     """One row per (ccn, snapshot_date): the record that came first in its pull.
 
     "First" is the smallest row_ordinal, kept even when its values are NULL.
-    The choice is a hash aggregation on the panel key with map-side partial
-    aggregation, so repeats and duplicate keys collapse before the shuffle.
+    The choice is an aggregation on the panel key with map-side partial
+    aggregation, so duplicate keys collapse before the shuffle.
     """
     records = cleaned_quality_records(quality_history, fields)
     payload = [c for c in QUALITY_COLUMNS if c not in ("ccn", DATE)]
@@ -82,7 +81,7 @@ def snapshot_history(quality_history: DataFrame, fields=QUALITY_FIELDS) -> DataF
         keep=(DATE, ORDINAL, "source_dataset_id", "provider_name", "state"),
         table_name="quality",
     )
-    return distinct_records(conformed).select(
+    return conformed.select(
         DATE,
         ORDINAL,
         "source_dataset_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 DATE = "snapshot_date"
 ORDINAL = "row_ordinal"
 RECORD_KEY = (DATE, ORDINAL)
+LANDED_AT = "landed_at"
 
 
 class SchemaDrift(RuntimeError):
@@ -67,8 +68,9 @@ def alias_choices(records: DataFrame, fields: tuple[Field, ...], date_col: str =
 
 
 def resolve_aliases(records: DataFrame, fields: tuple[Field, ...], table_name: str) -> DataFrame:
-    """Long report: (table_name, snapshot_date, field, chosen_column)."""
-    wide = alias_choices(records, fields)
+    """Long report: (table_name, snapshot_date, field, chosen_column), over records."""
+    needed = [c for c in dict.fromkeys([*RECORD_KEY, LANDED_AT, *(a for f in fields for a in f.aliases)])]
+    wide = alias_choices(distinct_records(records.select(*[c for c in needed if c in records.columns])), fields)
     long = wide.unpivot(
         [DATE], [F.col(_choice(f.name)).alias(f.name) for f in fields], "field", "chosen_column"
     )
@@ -80,12 +82,19 @@ def conform(
     fields: tuple[Field, ...],
     keep: tuple[str, ...] = RECORD_KEY,
     table_name: str = "table",
+    dedupe: bool = True,
 ) -> DataFrame:
     """Project ``keep`` plus one column per field, read from the date's alias.
 
-    A required field whose alias is missing on some date raises a
-    schema-drift error when the plan runs.
+    With ``dedupe`` the table is first narrowed to the columns needed and
+    collapsed to one row per record (see ``distinct_records``); alias choices
+    are then made over records. A required field whose alias is missing on
+    some date raises a schema-drift error when the plan runs.
     """
+    needed = [c for c in dict.fromkeys([*RECORD_KEY, *keep, LANDED_AT, *(a for f in fields for a in f.aliases)])]
+    records = records.select(*[c for c in needed if c in records.columns])
+    if dedupe:
+        records = distinct_records(records)
     choices = F.broadcast(alias_choices(records, fields))
     joined = records.join(choices, DATE)
     cols = [F.col(k) if k in records.columns else F.lit(None).cast("string").alias(k) for k in keep]
@@ -112,12 +121,18 @@ def conform(
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Collapse rows that repeat a (snapshot_date, row_ordinal) record.
+    """One row per (snapshot_date, row_ordinal) record: its earliest-landed copy.
 
-    Repeats come from pages landed twice; they hold the same values and
-    differ only in when they landed.
+    Repeats come from pages landed twice. They normally hold the same values,
+    but when they differ the record as first landed wins (ties by content),
+    so the choice never depends on row order.
     """
-    return records.dropDuplicates(list(RECORD_KEY))
+    rest = [c for c in records.columns if c not in RECORD_KEY]
+    if not rest:
+        return records.distinct()
+    order = ([LANDED_AT] if LANDED_AT in rest else []) + [c for c in rest if c != LANDED_AT]
+    first = records.groupBy(*RECORD_KEY).agg(F.min(F.struct(*order)).alias("_first"))
+    return first.select(*RECORD_KEY, *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 
 def optional_column(df: DataFrame, name: str) -> Column:

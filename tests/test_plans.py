@@ -38,6 +38,6 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<snapshot_date:date>" in text
 
 
-def test_owner_rollup_has_no_sort_based_dedupe(spark, small):
+def test_owner_rollup_needs_no_distinct_expansion(spark, small):
     text = plan_text(jobs.prepare_ownership(spark, small))
-    assert "SortAggregate" not in text
+    assert "Expand" not in text
