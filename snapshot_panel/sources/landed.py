@@ -68,9 +68,8 @@ def alias_choices(records: DataFrame, fields: tuple[Field, ...], date_col: str =
 
 
 def resolve_aliases(records: DataFrame, fields: tuple[Field, ...], table_name: str) -> DataFrame:
-    """Long report: (table_name, snapshot_date, field, chosen_column), over records."""
-    needed = [c for c in dict.fromkeys([*RECORD_KEY, LANDED_AT, *(a for f in fields for a in f.aliases)])]
-    wide = alias_choices(distinct_records(records.select(*[c for c in needed if c in records.columns])), fields)
+    """Long report: (table_name, snapshot_date, field, chosen_column)."""
+    wide = alias_choices(records, fields)
     long = wide.unpivot(
         [DATE], [F.col(_choice(f.name)).alias(f.name) for f in fields], "field", "chosen_column"
     )
@@ -87,15 +86,17 @@ def conform(
     """Project ``keep`` plus one column per field, read from the date's alias.
 
     With ``dedupe`` the table is first narrowed to the columns needed and
-    collapsed to one row per record (see ``distinct_records``); alias choices
-    are then made over records. A required field whose alias is missing on
-    some date raises a schema-drift error when the plan runs.
+    collapsed to one row per record (see ``distinct_records``). Alias
+    choices come from the landed rows themselves: a cheap column-pruned
+    aggregation that needs no shuffle of the records. A required field whose
+    alias is missing on some date raises a schema-drift error when the plan
+    runs.
     """
+    choices = F.broadcast(alias_choices(records, fields))
     needed = [c for c in dict.fromkeys([*RECORD_KEY, *keep, LANDED_AT, *(a for f in fields for a in f.aliases)])]
     records = records.select(*[c for c in needed if c in records.columns])
     if dedupe:
         records = distinct_records(records)
-    choices = F.broadcast(alias_choices(records, fields))
     joined = records.join(choices, DATE)
     cols = [F.col(k) if k in records.columns else F.lit(None).cast("string").alias(k) for k in keep]
     for f in fields:
