@@ -90,7 +90,7 @@ HEADER_COLLISIONS_SQL = f"WITH {PAGE_CTES} SELECT * FROM collisions"
 SNAKE_CASE_SQL = f"""WITH {PAGE_CTES}
 SELECT raw_header, {_snake('raw_header')} AS column_name FROM (SELECT DISTINCT raw_header FROM headers)"""
 
-INGESTED_RECORDS_SQL = f"""WITH {PAGE_CTES},
+INGEST_BODY = f"""
 usable AS (
   SELECT m.source_key, m.run_date, m.request_key, m.page_offset, v.dataset_id, m.recs
   FROM meta m JOIN verdicts v USING (source_key, run_date, request_key)
@@ -101,7 +101,8 @@ exploded AS (
   SELECT source_key, run_date, request_key, dataset_id, page_offset + i AS row_ordinal,
     json_extract(recs, '$[' || i || ']') AS rec
   FROM (SELECT *, unnest(range(CAST(json_array_length(recs) AS BIGINT))) AS i FROM usable)
-)
+),
+ingested AS (
 SELECT source_key, run_date AS snapshot_date, dataset_id AS source_dataset_id, request_key,
   CAST(row_ordinal AS BIGINT) AS row_ordinal,
   CASE WHEN json_type(rec) = 'OBJECT' THEN map_from_entries(list_transform(json_keys(rec), lambda k: {{
@@ -110,4 +111,23 @@ SELECT source_key, run_date AS snapshot_date, dataset_id AS source_dataset_id, r
                WHEN 'VARCHAR' THEN json_extract_string(rec, '$."' || k || '"')
                WHEN 'NULL' THEN NULL
                ELSE CAST(json_extract(rec, '$."' || k || '"') AS VARCHAR) END}})) END AS record
-FROM exploded"""
+FROM exploded
+)"""
+
+INGESTED_RECORDS_SQL = f"WITH {PAGE_CTES},{INGEST_BODY} SELECT * FROM ingested"
+
+SNAPSHOT_UPSERT_SQL = f"""WITH {PAGE_CTES},{INGEST_BODY},
+new_counts AS (
+  SELECT source_key, snapshot_date, count(*) AS records FROM ingested
+  WHERE source_key IN ('hha_quality', 'hha_owners', 'hha_enrollments') GROUP BY ALL
+),
+landed AS (
+  SELECT 'hha_quality' AS source_key, snapshot_date, row_ordinal FROM quality_history
+  UNION SELECT 'hha_owners', snapshot_date, row_ordinal FROM owner_history
+  UNION SELECT 'hha_enrollments', snapshot_date, row_ordinal FROM enrollment_history
+),
+old_counts AS (SELECT source_key, snapshot_date, count(*) AS records FROM landed GROUP BY ALL)
+SELECT source_key, snapshot_date, records, true AS from_new_pull FROM new_counts
+UNION ALL
+SELECT o.source_key, o.snapshot_date, o.records, false FROM old_counts o
+WHERE NOT EXISTS (SELECT 1 FROM new_counts n WHERE n.source_key = o.source_key AND n.snapshot_date = o.snapshot_date)"""

@@ -74,3 +74,40 @@ def test_event_study_counts_rows_from_the_first_transition(spark):
     got = {r.event_time: r for r in ownership_event_study(spark.createDataFrame(rows, schema)).collect()}
     assert sorted(k for k in got if k is not None) == [-1, 0, 1, 2]
     assert got[1].mean_quality_star_delta == -2.0 and got[None].rows == 2
+
+
+def test_refresh_keeps_earlier_dates_and_reruns_change_nothing(spark, small, scratch):
+    from snapshot_panel import jobs
+    from snapshot_panel.operators.linkage import snapshot_pairing
+    from snapshot_panel.plans.build import panel_from_history
+    from snapshot_panel.sources.tables import read_table
+
+    history = {
+        "hha_quality": read_table(spark, small, "quality_history"),
+        "hha_owners": read_table(spark, small, "owner_history"),
+        "hha_enrollments": read_table(spark, small, "enrollment_history"),
+    }
+    api = read_table(spark, small, "api_pages")
+    store = f"{scratch}/refresh"
+    first = refresh.refresh_history(spark, api, history, store)
+    panel = panel_from_history(first["hha_quality"], first["hha_owners"], first["hha_enrollments"])
+    again = refresh.refresh_history(spark, api, history, store)
+    panel_again = panel_from_history(again["hha_quality"], again["hha_owners"], again["hha_enrollments"])
+    assert panel.exceptAll(panel_again).count() == 0 and panel_again.exceptAll(panel).count() == 0
+
+    newest = panel.agg(F.max("snapshot_date")).first()[0]
+    before = jobs.build_panel(spark, small)
+    assert before.agg(F.max("snapshot_date")).first()[0] < newest
+    # Owner dates whose fallback bridge became the new enrollment snapshot may change.
+    moved = [
+        r.owner_date
+        for r in snapshot_pairing(first["hha_owners"], first["hha_enrollments"]).collect()
+        if r.fallback
+    ]
+    # Their changes reach the lag columns of each agency's following row, so
+    # the rows themselves (columns 1-11) are compared.
+    from snapshot_panel.operators.panel import BASE_COLUMNS
+
+    old = before.where(~F.col("snapshot_date").isin(moved)).select(*BASE_COLUMNS)
+    new = panel.where((F.col("snapshot_date") < newest) & ~F.col("snapshot_date").isin(moved)).select(*BASE_COLUMNS)
+    assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
