@@ -1,0 +1,88 @@
+"""The quarterly refresh restated as plain SQL (DuckDB dialect).
+
+The newest pull's valid records of the three panel sources are reshaped to
+the landed layout (ordinals rebased by request key), added for dates the
+history does not have, and the panel is built over the union. Tests run this
+next to the Spark job; the job never uses it.
+"""
+
+from __future__ import annotations
+
+from ..operators.panel_sql import OWNER_BODY, PANEL_BODY, QUALITY_BODY
+from ..sources.catalog_sql import CATALOG_CTES
+from ..sources.pages_sql import INGEST_BODY, PAGE_CTES
+
+_QUALITY_COLUMNS = (
+    "ccn",
+    "cms_certification_number_ccn",
+    "prvdr_num",
+    "provider_name",
+    "state",
+    "quality_of_patient_care_star_rating",
+    "star_rating",
+    "hhcahps_survey_summary_star_rating",
+    "survey_summary_star_rating",
+    "type_of_ownership",
+    "ownership_type",
+)
+_OWNER_COLUMNS = (
+    "enrollment_id",
+    "enrlmt_id",
+    "associate_id_owner",
+    "associate_id",
+    "type_owner",
+    "owner_type",
+    "role_text_owner",
+    "percentage_ownership",
+    "pct_ownership",
+)
+_ENROLLMENT_COLUMNS = ("enrollment_id", "enrlmt_id", "ccn", "prvdr_num")
+
+
+def _landed(name: str, table: str, key: str, columns: tuple[str, ...]) -> str:
+    cols = ", ".join(columns)
+    from_record = ", ".join(f"record['{c}'] AS {c}" for c in columns)
+    return f"""{name} AS (
+  SELECT snapshot_date, row_ordinal, source_dataset_id, landed_at, {cols} FROM {table}
+  UNION ALL
+  SELECT snapshot_date, row_ordinal, source_dataset_id, TIMESTAMP '9999-12-31' AS landed_at, {from_record}
+  FROM new_rows WHERE source_key = '{key}'
+    AND snapshot_date NOT IN (SELECT snapshot_date FROM {table})
+)"""
+
+
+_REFRESH_BODY = f"""{PAGE_CTES},{INGEST_BODY},
+new_series AS (
+  SELECT source_key, run_date, request_key,
+    coalesce(sum(n_records) OVER (PARTITION BY source_key, run_date ORDER BY request_key
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base
+  FROM verdicts v
+  WHERE status = 'ok'
+    AND NOT EXISTS (SELECT 1 FROM collisions c WHERE c.source_key = v.source_key AND c.run_date = v.run_date)
+),
+new_rows AS (
+  SELECT i.source_key, i.snapshot_date, i.source_dataset_id, s.base + i.row_ordinal AS row_ordinal, i.record
+  FROM ingested i JOIN new_series s
+    ON s.source_key = i.source_key AND s.run_date = i.snapshot_date AND s.request_key = i.request_key
+),
+{_landed("q_src", "quality_history", "hha_quality", _QUALITY_COLUMNS)},
+{_landed("o_src", "owner_history", "hha_owners", _OWNER_COLUMNS)},
+{_landed("e_src", "enrollment_history", "hha_enrollments", _ENROLLMENT_COLUMNS)},
+{QUALITY_BODY},{OWNER_BODY},{PANEL_BODY}
+SELECT * FROM panel"""
+
+REFRESHED_PANEL_SQL = "WITH " + _REFRESH_BODY
+
+# The normal run: only page series whose dataset id the newest catalog fetch
+# resolves for their source are ingested.
+FULL_RUN_SQL = (
+    "WITH "
+    + CATALOG_CTES
+    + """,
+wanted_pages AS (
+  SELECT p.* FROM api_pages p JOIN resolved r
+    ON r.key = p.source_key AND r.dataset_id = p.dataset_id AND r.run_date = p.run_date
+  WHERE r.run_date = (SELECT max(run_date) FROM catalog_fetches)
+),"""
+    + _REFRESH_BODY.replace("FROM api_pages", "FROM wanted_pages")
+)
