@@ -139,3 +139,40 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def optional_column(df: DataFrame, name: str) -> Column:
     """The column if the table has it, else a typed NULL under that name."""
     return F.col(name) if name in df.columns else F.lit(None).cast("string").alias(name)
+
+
+class HeaderCollision(ValueError):
+    """Two headers of one table become the same snake_case column name."""
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its snake_case form.
+
+    Two headers that collapse to one name (``A-B`` and ``A B``) fail loudly,
+    naming both, instead of one silently shadowing the other.
+    """
+    from ..functions.text import snake_case
+
+    names = [snake_case(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for raw, name in zip(df.columns, names):
+        if name in seen:
+            raise HeaderCollision(f"headers {seen[name]!r} and {raw!r} both become {name!r}")
+        seen[name] = raw
+    return df.toDF(*names)
+
+
+def canonical_key(df: DataFrame, aliases: tuple[str, ...], name: str = "ccn") -> DataFrame:
+    """Snake-case the headers, read the key from the first alias present and clean it.
+
+    Adds ``name`` (the cleaned key) and drops rows where it is NULL. For a
+    table delivered under one schema; landed histories with per-date drift
+    go through ``conform``.
+    """
+    from ..functions.text import normalize_key
+
+    named = normalize_columns(df)
+    column = next((a for a in aliases if a in named.columns), None)
+    if column is None:
+        raise SchemaDrift(f"no key column (tried {', '.join(aliases)}); columns seen: {sorted(named.columns)[:12]}")
+    return named.withColumn(name, normalize_key(F.col(column))).where(F.col(name).isNotNull())

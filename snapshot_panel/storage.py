@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +34,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/snapshot_panel/{job}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the cluster's file system (local, HDFS, object store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str):
+    """The Parquet dataset at ``path``, or None when nothing has been written there.
+
+    A folder holding no data files (a write of zero rows) also counts as empty.
+    """
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -25,23 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.linkage import bridge_distinct, bridge_join, owner_records, prepare_ownership, snapshot_pairing
 from ..operators.panel import PANEL_COLUMNS, add_lags, attach_ownership
 from ..operators.quality import prepare_quality
 from ..sources.landed import DATE
-from ..storage import ensure_checkpoint_dir
+from ..storage import ensure_checkpoint_dir, read_parquet_if_exists
 
 TABLES = ("quality_history", "owner_history", "enrollment_history")
 BATCH = "_batch"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_parquet_if_exists(spark, path)
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
