@@ -3,7 +3,8 @@
 The three landed tables arrive as one stream of (table, row as JSON) in any
 batch sizes and order, late rows included. Each micro-batch
 
-1. stages its rows per table under ``<store>/staged/<table>/_batch=<id>``;
+1. stages its rows per table under
+   ``<store>/staged/<table>/snapshot_date=<d>/_batch=<id>``;
 2. finds the snapshot dates whose panel inputs changed: quality or owner
    dates it touched, owner dates whose bridge pairing moved, and owner dates
    whose bridge snapshot it touched (alias choice, deduplication and the
@@ -80,7 +81,11 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
     for table in TABLES:
         rows = batch.where(F.col("table") == table).select(F.from_json("row", schemas[table]).alias("r")).select("r.*")
         rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        _replace_partitions(rows, f"{store}/staged/{table}", BATCH)
+        # Staged by date and batch: later batches read only the dates they
+        # touch, and a replay rewrites exactly its own partitions.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            DATE, BATCH
+        ).parquet(f"{store}/staged/{table}")
         arrived[table] = _dates(rows)
     now = {t: _staged(spark, store, t, schemas[t], batch_id, True) for t in TABLES}
     before = {t: _staged(spark, store, t, schemas[t], batch_id, False) for t in TABLES}
