@@ -21,6 +21,7 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from .functions.joins import bounded_broadcast
 from . import jobs
 from .plans import refresh
 from .plans.build import build_from_snapshots
@@ -69,10 +70,10 @@ def main(argv: list[str] | None = None) -> None:
                 read_table(spark, args.tables, "source_registry"), fetches.where(F.col("run_date") == newest)
             )
             wanted = resolved.select(F.col("key").alias("source_key"), "dataset_id", "run_date")
-            skipped = pages.join(F.broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_anti")
+            skipped = pages.join(bounded_broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_anti")
             for row in skipped.groupBy("source_key", "dataset_id", "run_date").count().collect():
                 print(f"skipped {row['count']} stored responses of {row['source_key']} ({row['dataset_id']}): id not resolved")
-            pages = pages.join(F.broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_semi")
+            pages = pages.join(bounded_broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_semi")
         landed = refresh.refresh_history(spark, pages, _history(spark, args.tables), args.store, args.max_pages)
         _rebuild(spark, landed, args.out)
     elif args.command == "resolve":

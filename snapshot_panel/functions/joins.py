@@ -1,0 +1,30 @@
+"""Broadcasting small join sides only after checking that they are small.
+
+The sides broadcast in this library are structurally bounded (one row per
+pull date, per registered source, per request series), but a bound in a
+docstring is not a check. ``bounded_broadcast`` materialises the side once,
+counts at most ``max_rows + 1`` of its rows, and hints a broadcast only when
+the count is within the limit; otherwise the side stays an ordinary join
+input and Spark shuffles (or adaptive execution decides from measured size).
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold; the sides here hold a few thousand at most.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows.
+
+    The side is persisted (memory, spilling to disk) so the count and the
+    join share one computation; a lost executor recomputes it from lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept

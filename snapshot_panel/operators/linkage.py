@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.text import keyword_flag, lenient_numeric, normalize_key, strip
 from ..schema import ENROLLMENT_FIELDS, OWNER_FIELDS
 from ..sources.landed import DATE, ORDINAL, conform
@@ -61,7 +62,7 @@ def snapshot_pairing(owner_history: DataFrame, enrollment_history: DataFrame) ->
     bridge_dates = enrollment_history.select(F.col(DATE).alias("same_date")).distinct()
     newest = enrollment_history.select(F.max(DATE)).scalar()
     paired = owner_dates.join(
-        F.broadcast(bridge_dates), F.col("owner_date") == F.col("same_date"), "left"
+        bounded_broadcast(bridge_dates), F.col("owner_date") == F.col("same_date"), "left"
     ).select(
         "owner_date",
         F.coalesce(F.col("same_date"), newest).alias("bridge_date"),
@@ -79,7 +80,7 @@ def bridge_join(owners: DataFrame, bridge: DataFrame, pairing: DataFrame) -> Dat
     measured size allows).
     """
     dated = owners.where(F.col("enrollment_id").isNotNull()).join(
-        F.broadcast(pairing.select(F.col("owner_date").alias(DATE), "bridge_date")), DATE
+        bounded_broadcast(pairing.select(F.col("owner_date").alias(DATE), "bridge_date")), DATE
     )
     linked = dated.join(bridge, ["bridge_date", "enrollment_id"], "inner")
     return linked.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..sources.landed import DATE
 
 PANEL_COLUMNS = (
@@ -239,8 +240,8 @@ def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
         F.max(DATE).alias("last_date"),
         F.count(F.lit(1)).alias("snapshots"),
     )
-    first = F.broadcast(ranked.select(F.col(DATE).alias("first_date"), F.col("_pos").alias("_first_pos")))
-    last = F.broadcast(ranked.select(F.col(DATE).alias("last_date"), F.col("_pos").alias("_last_pos")))
+    first = bounded_broadcast(ranked.select(F.col(DATE).alias("first_date"), F.col("_pos").alias("_first_pos")))
+    last = bounded_broadcast(ranked.select(F.col(DATE).alias("last_date"), F.col("_pos").alias("_last_pos")))
     spanned = per_agency.join(first, "first_date").join(last, "last_date")
     return spanned.select(
         "ccn",
@@ -299,7 +300,7 @@ def measure_period_alignment(panel: DataFrame, periods: DataFrame) -> DataFrame:
         F.max("period_end").alias("period_end"),
         F.count_if(F.col("period_start").isNull()).alias("unparsed_measures"),
     )
-    return panel.join(F.broadcast(per_pull), DATE, "left").select(
+    return panel.join(bounded_broadcast(per_pull), DATE, "left").select(
         "ccn",
         DATE,
         "period_start",

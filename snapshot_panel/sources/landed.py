@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
+
 DATE = "snapshot_date"
 ORDINAL = "row_ordinal"
 RECORD_KEY = (DATE, ORDINAL)
@@ -92,7 +94,7 @@ def conform(
     alias is missing on some date raises a schema-drift error when the plan
     runs.
     """
-    choices = F.broadcast(alias_choices(records, fields))
+    choices = bounded_broadcast(alias_choices(records, fields))
     needed = [c for c in dict.fromkeys([*RECORD_KEY, *keep, LANDED_AT, *(a for f in fields for a in f.aliases)])]
     records = records.select(*[c for c in needed if c in records.columns])
     if dedupe:
