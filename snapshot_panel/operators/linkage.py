@@ -61,9 +61,8 @@ def snapshot_pairing(owner_history: DataFrame, enrollment_history: DataFrame) ->
     owner_dates = owner_history.select(F.col(DATE).alias("owner_date")).distinct()
     bridge_dates = enrollment_history.select(F.col(DATE).alias("same_date")).distinct()
     newest = enrollment_history.select(F.max(DATE)).scalar()
-    paired = owner_dates.join(
-        bounded_broadcast(bridge_dates), F.col("owner_date") == F.col("same_date"), "left"
-    ).select(
+    # Two distinct-date lists: tiny on both sides, so no hint is needed.
+    paired = owner_dates.join(bridge_dates, F.col("owner_date") == F.col("same_date"), "left").select(
         "owner_date",
         F.coalesce(F.col("same_date"), newest).alias("bridge_date"),
         F.col("same_date").isNull().alias("fallback"),

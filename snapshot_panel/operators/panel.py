@@ -240,8 +240,9 @@ def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
         F.max(DATE).alias("last_date"),
         F.count(F.lit(1)).alias("snapshots"),
     )
-    first = bounded_broadcast(ranked.select(F.col(DATE).alias("first_date"), F.col("_pos").alias("_first_pos")))
-    last = bounded_broadcast(ranked.select(F.col(DATE).alias("last_date"), F.col("_pos").alias("_last_pos")))
+    ranked = bounded_broadcast(ranked)
+    first = ranked.select(F.col(DATE).alias("first_date"), F.col("_pos").alias("_first_pos"))
+    last = ranked.select(F.col(DATE).alias("last_date"), F.col("_pos").alias("_last_pos"))
     spanned = per_agency.join(first, "first_date").join(last, "last_date")
     return spanned.select(
         "ccn",
