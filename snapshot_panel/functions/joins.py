@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Rows a broadcast side may hold; the sides here hold a few thousand at most.
 MAX_BROADCAST_ROWS = 200_000
 
+# Sides persisted for a check, released by ``release_checked_sides``.
+_checked_sides: list[DataFrame] = []
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast if it has at most ``max_rows`` rows.
@@ -25,6 +28,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     join share one computation; a lost executor recomputes it from lineage.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _checked_sides.append(kept)
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
     return kept
+
+
+def release_checked_sides() -> None:
+    """Unpersist every side cached for a size check so far.
+
+    Long-running callers (a streaming micro-batch loop) call this once the
+    plans that used the sides have run, so cached sides do not pile up.
+    """
+    while _checked_sides:
+        _checked_sides.pop().unpersist()

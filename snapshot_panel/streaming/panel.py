@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..functions.joins import release_checked_sides
 from ..operators.linkage import bridge_distinct, bridge_join, owner_records, prepare_ownership, snapshot_pairing
 from ..operators.panel import PANEL_COLUMNS, add_lags, attach_ownership
 from ..operators.quality import prepare_quality
@@ -73,6 +74,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: str, schemas: dict[str
         _apply(batch, batch_id, store, schemas)
     finally:
         batch.unpersist()
+        release_checked_sides()
 
 
 def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, StructType]) -> None:
