@@ -41,3 +41,15 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_owner_rollup_needs_no_distinct_expansion(spark, small):
     text = plan_text(jobs.prepare_ownership(spark, small))
     assert "Expand" not in text
+
+
+def test_broadcast_only_within_the_checked_size(spark):
+    from snapshot_panel.functions.joins import bounded_broadcast, release_checked_sides
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(3).withColumnRenamed("id", "k")
+    small = big.join(bounded_broadcast(side, max_rows=10), "k")
+    large = big.join(bounded_broadcast(side, max_rows=2), "k")
+    assert "BroadcastHashJoin" in plan_text(small)
+    assert sorted(r.k for r in small.collect()) == sorted(r.k for r in large.collect()) == [0, 1, 2]
+    release_checked_sides()
