@@ -41,14 +41,15 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, least: int) -> Colu
     """All leftmost non-overlapping matches of one kind with a long enough value.
 
     Each match is also extracted with the gap before it, so that summed
-    lengths give the positions.
+    lengths give the positions. ``\\G`` ties a gap to the match before; without
+    it the text after the last match would be searched from every character.
     """
 
     def every(expression: str, group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(expression), F.lit(group))
 
     found = F.arrays_zip(
-        F.transform(every(f"(?s).*?{pattern}", 0), F.length).alias("step"),
+        F.transform(every(rf"\G(?s:.*?){pattern}", 0), F.length).alias("step"),
         F.transform(every(pattern, 1), F.length).alias("chars"),
         every(pattern, 2).alias("value"),
     )
