@@ -104,12 +104,12 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     ).select("sample.*")
 
 
-def fit_pair_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def fit_pair_ratios(samples: DataFrame, smoothing: float = 0.5, backoff: float = 10.0) -> list[float]:
     """Log-likelihood ratio of every pair of characters, random against ordinary.
 
-    Both models give the chance of a character after the one before it, with
-    ``smoothing`` added to each count. Only the counts reach the driver, at
-    most two for each pair of the alphabet.
+    Both models give the chance of a character after the one before it. Rare
+    pairs back off to how often the second character follows any other.
+    Only the counts reach the driver, at most two for each pair of the alphabet.
     """
     places = F.sequence(F.lit(1), F.length("value") - 1)
     pairs = samples.where(F.length("value") > 1).select(
@@ -117,13 +117,15 @@ def fit_pair_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     )
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
 
-    def chance(label: bool, first: str) -> list[float]:
-        row = [counts.get((label, first + second), 0) + smoothing for second in ALPHABET]
-        return [math.log(n / sum(row)) for n in row]
+    def chances(label: bool) -> list[float]:
+        rows = [[counts.get((label, first + second), 0) for second in ALPHABET] for first in ALPHABET]
+        total = sum(map(sum, rows)) + smoothing * len(ALPHABET)
+        anywhere = [(sum(column) + smoothing) / total for column in zip(*rows, strict=True)]
+        return [
+            math.log((n + backoff * any_) / (sum(row) + backoff)) for row in rows for n, any_ in zip(row, anywhere, strict=True)
+        ]
 
-    return [
-        round(r - o, 4) for first in ALPHABET for r, o in zip(chance(True, first), chance(False, first), strict=True)
-    ]
+    return [round(r - o, 4) for r, o in zip(chances(True), chances(False), strict=True)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
