@@ -30,6 +30,13 @@ def _relink(links: DataFrame) -> DataFrame:
     return _links(smaller.select("least", "neighbour").union(smaller.select("least", "node")))
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other that hangs on none."""
+    ends = links.select(F.col("b").alias("node"), F.lit(1).alias("hung")).union(links.select("a", F.lit(None)).distinct())
+    roles = ends.groupBy("node").agg(F.count("hung").alias("hung"), F.count("*").alias("roles"))
+    return roles.where("hung > 1 or (hung = 1 and roles > 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Component of every linked node: (node, component), the component being its smallest node.
 
@@ -45,12 +52,7 @@ def components(links: DataFrame) -> DataFrame:
         .distinct(),
         "component-links",
     )
-    mark = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == mark:
-            break
-        mark = state
+    while not _settled(edges):
         edges = saved(_relink(edges), "component-links")
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         edges.select("a", "a").distinct()

@@ -17,9 +17,10 @@ allowances that add up to H + 1, every similar pair meets in a segment.
   chance meetings.
 
 Pairs that meet are verified on their full sets. Documents with equal sets are
-one node from the start, and inside a segment's group sets are first compared
-with one member, not with each other; only sets that this leaves in different
-components are paired. Shingles are compared by 64-bit hashes.
+one node from the start. Small groups of sets that meet in a segment are paired
+row by row. Sets of larger groups, say thousands of slightly different copies,
+are dealt into blocks, and every two blocks are compared inside one task, which
+returns no more links than it has sets. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -39,10 +40,9 @@ from .words import UNSPACED, chunks, hashed_words, mix
 BAND_GROWTH = 1.4
 # What verifying one pair costs, in index rows.
 PAIR_COST = 50
-# Sets of a group are paired freely once this many pairs for each member are left,
-# or after so many rounds of comparing each group with one of its members.
-FEW_PAIRS = 4
-STAR_ROUNDS = 3
+# Groups of up to so many sets are paired row by row; larger ones in blocks of BLOCK sets.
+SMALL_GROUP = 32
+BLOCK = 128
 
 
 def band_of(size: int) -> tuple[int, int]:
@@ -159,38 +159,70 @@ def _shingles(words_each: int):
     return sets
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+def _links_in_rows(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) among the members of each small group."""
+    pairs = groups.join(groups.toDF("key", "other").hint("shuffle_merge"), "key").where("node < other")
+    both = (
+        saved(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "candidate-pairs")
+        .join(sets.toDF("a", "left").hint("shuffle_merge"), "a")
+        .join(sets.toDF("b", "right").hint("shuffle_merge"), "b")
+    )
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
-def _unsettled(groups: DataFrame) -> tuple[int, int]:
-    """Members of all groups, and the pairs in them whose components still differ."""
-    parts = groups.groupBy("key", "component").agg(F.count("*").alias("n"))
-    sizes = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("settled"))
-    total = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("settled")) / 2)).first()
-    return int(total[0] or 0), int(total[1] or 0)
-
-
-def _centre_pairs(groups: DataFrame, turn: int) -> DataFrame:
-    """Each member of a group with the group's centre, another one every turn."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component")
-    centres = saved(groups.groupBy("key").agg(F.min(order).alias("centre")), "group-centres")
+def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Similar pairs among sorted sets, only as many as their components need."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    group, links = np.arange(len(sets)), []
+    for k, own in enumerate(sets):
+        low, high = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+        runs = high - low
+        places = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(low, runs)
+        common = np.bincount(owner[places], minlength=len(sets))
+        for other in np.flatnonzero(100 * common >= percent * (sizes + len(own) - common)):
+            if group[other] != group[k]:
+                links.append((k, int(other)))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def _compare_blocks(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        sets = [s.values.to_numpy() for s in table.column("shingles").combine_chunks()]
+        links = np.array(block_links(sets, percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    return compare
+
+
+def _links_in_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs among sets that large groups connect.
+
+    Groups that share members are one family, so that two sets which meet in
+    many segments are compared once.
+    """
+    first = saved(groups.groupBy("key").agg(F.min("node").alias("first")), "group-firsts")
+    families = saved(components(groups.join(first, "key").select("node", "first")), "set-families")
+    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (
+        families.join(saved(blocks, "family-blocks"), "component")
+        .select("component", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("component", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    )
     return (
-        groups.join(centres, "key")
-        .where("component != centre.component")
-        .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+        dealt.join(sets.hint("shuffle_merge"), "node")
+        .groupBy("component", "one", "two")
+        .applyInArrow(_compare_blocks(percent), "a long, b long")
     )
 
 
-def _all_pairs(groups: DataFrame, turn: int) -> DataFrame:
-    """All pairs inside a group whose components differ."""
-    others = groups.toDF("key", "other", "apart")
-    return groups.join(others, "key").where("node < other and component != apart").select("node", "other").toDF("a", "b")
-
-
 def similar_sets(
     docs: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -225,35 +257,22 @@ def similar_sets(
         index.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"),
         "shared-segments",
     )
-    meetings = saved(index.join(shared.select("key"), "key").distinct(), "segment-groups")
+    meetings = saved(index.join(shared.select("key").hint("shuffle_merge"), "key").distinct(), "segment-groups")
 
     # One document stands for each set that met another; its text gives the full set.
     met = meetings.select("node").distinct()
-    chosen = nodes.join(met, "node").groupBy("node").agg(F.min("id").alias("id"))
-    texts = rows.join(chosen, "id").select("node", "text")
+    chosen = nodes.join(met.hint("shuffle_merge"), "node").groupBy("node").agg(F.min("id").alias("id"))
+    texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
     sets = saved(texts.mapInArrow(_shingles(words_each), "node long, shingles array<long>"), "met-sets")
 
-    links = None
-    open_groups = meetings.withColumn("component", F.col("node"))
-    for turn in range(STAR_ROUNDS + 1):
-        members, pairs_left = _unsettled(open_groups)
-        if not pairs_left:
-            break
-        pair_up = turn == STAR_ROUNDS or pairs_left <= FEW_PAIRS * members
-        pairs = saved((_all_pairs if pair_up else _centre_pairs)(open_groups, turn).distinct(), "candidate-pairs")
-        found = _verified(pairs, sets, percent)
-        links = saved(found if links is None else links.union(found), "similar-pairs")
-        labels = saved(components(links), "similar-sets")
-        if pair_up:
-            break
-        open_groups = saved(
-            meetings.join(labels, "node", "left").select(
-                "key", "node", F.coalesce("component", "node").alias("component")
-            ),
-            "segment-members",
-        )
-    if links is None:
-        return nodes.select("id", "n_shingles", F.col("id").alias("component_id"))
+    sizes = saved(meetings.groupBy("key").count(), "group-sizes")
+    sized = meetings.join(sizes.hint("shuffle_merge"), "key")
+    small = sized.where(F.col("count") <= SMALL_GROUP).select("key", "node")
+    large = saved(sized.where(F.col("count") > SMALL_GROUP).select("key", "node"), "large-groups")
+    links = _links_in_rows(small, sets, percent)
+    if not large.isEmpty():
+        links = links.union(_links_in_blocks(large, sets, percent))
+    labels = saved(components(links), "similar-sets")
 
     grouped = nodes.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     smallest = saved(
