@@ -21,7 +21,6 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from .functions.joins import bounded_broadcast
 from . import jobs
 from .plans import refresh
 from .plans.build import build_from_snapshots
@@ -70,19 +69,19 @@ def main(argv: list[str] | None = None) -> None:
                 read_table(spark, args.tables, "source_registry"), fetches.where(F.col("run_date") == newest)
             )
             wanted = resolved.select(F.col("key").alias("source_key"), "dataset_id", "run_date")
-            skipped = pages.join(bounded_broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_anti")
+            skipped = pages.join(wanted, ["source_key", "dataset_id", "run_date"], "left_anti")
             for row in skipped.groupBy("source_key", "dataset_id", "run_date").count().collect():
                 print(f"skipped {row['count']} stored responses of {row['source_key']} ({row['dataset_id']}): id not resolved")
-            pages = pages.join(bounded_broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_semi")
+            pages = pages.join(wanted, ["source_key", "dataset_id", "run_date"], "left_semi")
         landed = refresh.refresh_history(spark, pages, _history(spark, args.tables), args.store, args.max_pages)
         _rebuild(spark, landed, args.out)
     elif args.command == "resolve":
-        jobs.resolve_sources(spark, args.tables).orderBy("run_date", "key").show(200, truncate=False)
+        jobs.resolve_sources(spark, args.tables).orderBy("run_date", "key").show(2**31 - 1, truncate=False)
     elif args.command == "pages":
-        jobs.page_validation(spark, args.tables).orderBy("source_key", "request_key").show(500, truncate=False)
-        jobs.header_collision_check(spark, args.tables).show(100, truncate=False)
+        jobs.page_validation(spark, args.tables).orderBy("source_key", "request_key").show(2**31 - 1, truncate=False)
+        jobs.header_collision_check(spark, args.tables).show(2**31 - 1, truncate=False)
     elif args.command == "status":
-        jobs.snapshot_inventory(spark, args.tables).orderBy("key").show(100, truncate=False)
+        jobs.snapshot_inventory(spark, args.tables).orderBy("key").show(2**31 - 1, truncate=False)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.joins import bounded_broadcast
 from .operators import audit, linkage, owners, panel, quality
 from .plans import refresh, resume
 from .plans.build import build_from_snapshots as _build_from_snapshots
@@ -390,7 +389,7 @@ def full_run(spark: SparkSession, folder: str, max_pages: int = 0) -> DataFrame:
     newest = fetches.select(F.max("run_date")).scalar()
     resolved = catalogs.resolve_sources(_registry(spark, folder), fetches.where(F.col("run_date") == newest))
     wanted = resolved.select(F.col("key").alias("source_key"), "dataset_id", "run_date")
-    api = _pages(spark, folder).join(bounded_broadcast(wanted), ["source_key", "dataset_id", "run_date"], "left_semi")
+    api = _pages(spark, folder).join(wanted, ["source_key", "dataset_id", "run_date"], "left_semi")
     store = run_folder(spark, "snapshots")
     tables = refresh.refresh_history(spark, api, _history(spark, folder), store, max_pages)
     return _rebuild(spark, tables, "full-run")

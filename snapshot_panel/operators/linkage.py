@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.text import keyword_flag, lenient_numeric, normalize_key, strip
 from ..schema import ENROLLMENT_FIELDS, OWNER_FIELDS
 from ..sources.landed import DATE, ORDINAL, conform
@@ -79,7 +78,7 @@ def bridge_join(owners: DataFrame, bridge: DataFrame, pairing: DataFrame) -> Dat
     measured size allows).
     """
     dated = owners.where(F.col("enrollment_id").isNotNull()).join(
-        bounded_broadcast(pairing.select(F.col("owner_date").alias(DATE), "bridge_date")), DATE
+        pairing.select(F.col("owner_date").alias(DATE), "bridge_date"), DATE
     )
     linked = dated.join(bridge, ["bridge_date", "enrollment_id"], "inner")
     return linked.select(

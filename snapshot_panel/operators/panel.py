@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..sources.landed import DATE
 
 PANEL_COLUMNS = (
@@ -240,7 +239,7 @@ def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
         F.max(DATE).alias("last_date"),
         F.count(F.lit(1)).alias("snapshots"),
     )
-    ranked = bounded_broadcast(ranked)
+    ranked = ranked
     first = ranked.select(F.col(DATE).alias("first_date"), F.col("_pos").alias("_first_pos"))
     last = ranked.select(F.col(DATE).alias("last_date"), F.col("_pos").alias("_last_pos"))
     spanned = per_agency.join(first, "first_date").join(last, "last_date")
@@ -253,33 +252,22 @@ def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
     )
 
 
-def ownership_event_study(panel: DataFrame, window: int = 4) -> DataFrame:
-    """Mean rating change by quarters relative to an agency's first financial transition.
+def ownership_event_study(panel: DataFrame) -> DataFrame:
+    """Mean rating and rating change by quarters from an agency's first financial transition.
 
-    Event time counts an agency's own panel rows (0 = the row where it first
-    became financially owned, -1 the row before, and so on) within
-    ``window`` rows on either side. Agencies that never transition are the
-    comparison group, reported with event_time NULL. One window per agency
-    locates the event; one aggregation by event time follows.
+    event_time counts calendar quarters: 0 is the quarter in which the agency
+    first became financially owned, -1 the one before. Agencies never seen
+    with a financial owner are the comparison group, with event_time NULL.
+    Agencies that had one from their first row on have no transition to
+    measure from and are left out.
     """
-    w = agency_window()
-    ranked = panel.select(
-        "ccn",
-        DATE,
-        "quality_star",
-        "quality_star_delta",
-        "became_financially_owned",
-        F.row_number().over(w).alias("_pos"),
-        F.min(F.when(F.col("became_financially_owned"), F.col(DATE))).over(
-            Window.partitionBy("ccn")
-        ).alias("_event_date"),
+    quarter = F.year(DATE) * 4 + F.quarter(DATE)
+    events = panel.groupBy("ccn").agg(
+        F.min(F.when(F.col("became_financially_owned"), quarter)).alias("_event"),
+        F.bool_or("any_financial_owner").alias("_ever"),
     )
-    event_pos = F.min(F.when(F.col(DATE) == F.col("_event_date"), F.col("_pos"))).over(Window.partitionBy("ccn"))
-    timed = ranked.withColumn("event_time", (F.col("_pos") - event_pos).cast("int"))
-    treated = timed.where(F.col("_event_date").isNotNull() & (F.abs("event_time") <= window))
-    control = timed.where(F.col("_event_date").isNull()).withColumn("event_time", F.lit(None).cast("int"))
-    rows = treated.unionByName(control)
-    return rows.groupBy("event_time").agg(
+    timed = panel.join(events.where(F.col("_event").isNotNull() | ~F.col("_ever")), "ccn")
+    return timed.groupBy((quarter - F.col("_event")).cast("int").alias("event_time")).agg(
         F.count_distinct("ccn").alias("agencies"),
         F.count(F.lit(1)).alias("rows"),
         F.count("quality_star").alias("rated"),
@@ -289,19 +277,20 @@ def ownership_event_study(panel: DataFrame, window: int = 4) -> DataFrame:
     )
 
 
-def measure_period_alignment(panel: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each panel row with the measurement period its pull's ratings describe.
+# The measure that the quality rating summarises.
+RATING_MEASURE = "QPC"
+
+
+def measure_period_alignment(panel: DataFrame, periods: DataFrame, measure: str = RATING_MEASURE) -> DataFrame:
+    """Each panel row with the measurement period that its quality rating describes.
 
-    The period of a pull spans its parsed measures: the earliest start and
-    the latest end among measure rows of the same pull date. The per-pull
-    summary is one row per pull, so it is broadcast onto the panel.
+    The period is that of the rating's own measure in the same pull, NULL if
+    the pull doesn't state it.
     """
-    per_pull = periods.groupBy(DATE).agg(
-        F.min("period_start").alias("period_start"),
-        F.max("period_end").alias("period_end"),
-        F.count_if(F.col("period_start").isNull()).alias("unparsed_measures"),
+    per_pull = periods.where(F.col("measure_code") == measure).groupBy(DATE).agg(
+        F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end")
     )
-    return panel.join(bounded_broadcast(per_pull), DATE, "left").select(
+    return panel.join(per_pull, DATE, "left").select(
         "ccn",
         DATE,
         "period_start",
@@ -310,5 +299,4 @@ def measure_period_alignment(panel: DataFrame, periods: DataFrame) -> DataFrame:
         "quality_star",
         "any_financial_owner",
         "became_financially_owned",
-        F.coalesce("unparsed_measures", F.lit(0)).cast("long").alias("unparsed_measures"),
     )

@@ -12,22 +12,18 @@ from .sources.landed import ORDINAL, Field
 KEY_ALIASES = (
     "ccn",
     "cms_certification_number_ccn",
-    "cms_certification_number",
     "prvdr_num",
-    "provider_number",
-    "federal_provider_number",
 )
 QUALITY_STAR_ALIASES = (
     "quality_of_patient_care_star_rating",
-    "quality_of_patient_care_star_rating_1",
     "star_rating",
 )
 SURVEY_STAR_ALIASES = ("hhcahps_survey_summary_star_rating", "survey_summary_star_rating")
 OWNERSHIP_TYPE_ALIASES = ("type_of_ownership", "ownership_type")
-ENROLLMENT_ID_ALIASES = ("enrollment_id", "enrlmt_id", "enrollmentid")
-OWNER_TYPE_ALIASES = ("type_owner", "owner_type", "role_text_owner", "role_code_owner")
-OWNER_ID_ALIASES = ("associate_id_owner", "associate_id", "owner_associate_id")
-PCT_ALIASES = ("percentage_ownership", "percent_ownership", "pct_ownership")
+ENROLLMENT_ID_ALIASES = ("enrollment_id", "enrlmt_id")
+OWNER_TYPE_ALIASES = ("type_owner", "owner_type", "role_text_owner")
+OWNER_ID_ALIASES = ("associate_id_owner", "associate_id")
+PCT_ALIASES = ("percentage_ownership", "pct_ownership")
 
 QUALITY_FIELDS = (
     Field("ccn", KEY_ALIASES, required=True),

@@ -9,8 +9,14 @@ from __future__ import annotations
 _UUID = r"'(?i)/dataset/([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})'"
 
 CATALOG_CTES = f"""
+registered AS (
+  SELECT key, s[1] AS portal, s[2] AS title_match, required FROM (
+    SELECT key, min(row(portal, title_match)) AS s, bool_or(coalesce(required, true)) AS required
+    FROM source_registry GROUP BY key)
+),
 docs AS (
-  SELECT portal, run_date, TRY_CAST(body AS JSON) AS doc FROM catalog_fetches
+  SELECT portal, run_date, TRY_CAST(arg_max(body, row(fetched_at, body)) AS JSON) AS doc
+  FROM catalog_fetches GROUP BY portal, run_date
 ),
 arrays AS (
   SELECT portal, run_date,
@@ -62,7 +68,7 @@ catalog AS (
   FROM picked
 ),
 registry AS (
-  SELECT key, portal, title_match, coalesce(required, true) AS required FROM source_registry
+  SELECT key, portal, title_match, coalesce(required, true) AS required FROM registered
 ),
 matches AS (
   SELECT c.run_date, r.key, c.portal, c.position, c.title, c.modified, c.dataset_id

@@ -7,8 +7,7 @@ field is read, per snapshot date, from the first alias that the date carries
 within one date, so a NULL in the chosen column stays NULL.
 
 The per-date choice is computed with one column-pruned aggregation and joined
-back as a broadcast table with one row per snapshot date. Its size is bounded
-by the number of pulls (a handful per year), not by the data.
+back; it has one row per snapshot date.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 
 DATE = "snapshot_date"
 ORDINAL = "row_ordinal"
@@ -94,7 +92,7 @@ def conform(
     alias is missing on some date raises a schema-drift error when the plan
     runs.
     """
-    choices = bounded_broadcast(alias_choices(records, fields))
+    choices = alias_choices(records, fields)
     needed = [c for c in dict.fromkeys([*RECORD_KEY, *keep, LANDED_AT, *(a for f in fields for a in f.aliases)])]
     records = records.select(*[c for c in needed if c in records.columns])
     if dedupe:
@@ -153,9 +151,10 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     Two headers that collapse to one name (``A-B`` and ``A B``) fail loudly,
     naming both, instead of one silently shadowing the other.
     """
-    from ..functions.text import snake_case
+    from ..functions.text import snake_case_column
 
-    names = [snake_case(c) for c in df.columns]
+    headers = df.sparkSession.range(1).select(F.array(*[snake_case_column(F.lit(c)) for c in df.columns]))
+    names = headers.first()[0]
     seen: dict[str, str] = {}
     for raw, name in zip(df.columns, names):
         if name in seen:

@@ -14,10 +14,17 @@ from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared folder: the checkpoint dir, else the warehouse dir."""
+    """The folder that the driver and all executors share.
+
+    A cluster has to name one in ``spark.checkpoint.dir``. Only a session on
+    one machine may do without; it uses its warehouse folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    master = spark.sparkContext.master
+    if not root and (master == "local" or master.startswith("local[")):
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

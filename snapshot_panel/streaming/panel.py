@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..functions.joins import release_checked_sides
 from ..operators.linkage import bridge_distinct, bridge_join, owner_records, prepare_ownership, snapshot_pairing
 from ..operators.panel import PANEL_COLUMNS, add_lags, attach_ownership
 from ..operators.quality import prepare_quality
-from ..sources.landed import DATE
+from ..schema import QUALITY_FIELDS
+from ..sources.landed import DATE, alias_choices
 from ..storage import ensure_checkpoint_dir, read_parquet_if_exists
 
 TABLES = ("quality_history", "owner_history", "enrollment_history")
@@ -74,7 +74,6 @@ def process_batch(batch: DataFrame, batch_id: int, store: str, schemas: dict[str
         _apply(batch, batch_id, store, schemas)
     finally:
         batch.unpersist()
-        release_checked_sides()
 
 
 def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, StructType]) -> None:
@@ -104,15 +103,25 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
     affected |= {r[0] for r in moved.select("owner_date").union(rebridged.select("owner_date")).collect()}
     if not affected:
         return
-    dates = sorted(affected)
+    # Dates without an agency key or rating so far wait for the rows that bring them.
+    choices = alias_choices(now["quality_history"].where(F.col(DATE).isin(sorted(affected))), QUALITY_FIELDS)
+    ready = choices.where(F.col("_alias_ccn").isNotNull() & F.col("_alias_quality_star").isNotNull())
+    dates = sorted(_dates(ready))
+    if not dates:
+        return
 
     quality = prepare_quality(now["quality_history"].where(F.col(DATE).isin(dates)))
     owners = owner_records(now["owner_history"].where(F.col(DATE).isin(dates)))
     linked = bridge_join(owners, bridge_distinct(now["enrollment_history"]), pairing)
     base = attach_ownership(quality, prepare_ownership(linked)).checkpoint()
+    agencies = base.select("ccn")
+    stored = _read(spark, f"{store}/base")
+    if stored is not None:
+        # Agencies that these dates no longer have lose their rows there.
+        agencies = agencies.union(stored.where(F.col(DATE).isin(dates)).select("ccn"))
+    agencies = agencies.distinct().checkpoint()
     _replace_partitions(base, f"{store}/base", DATE)
 
-    agencies = base.select("ccn").distinct()
     history = spark.read.parquet(f"{store}/base").join(agencies, "ccn", "left_semi")
     fresh = add_lags(history.select(*PANEL_COLUMNS[:11])).checkpoint()
     current = _read(spark, f"{store}/panel")
@@ -120,12 +129,13 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
         _replace_partitions(fresh, f"{store}/panel", DATE)
         return
     current = current.select(*PANEL_COLUMNS)
-    changed = fresh.exceptAll(current).checkpoint()
-    changed_dates = _dates(changed)
+    outdated = current.join(agencies, "ccn", "left_semi").select(*PANEL_COLUMNS)
+    changed_dates = _dates(fresh.exceptAll(outdated).union(outdated.exceptAll(fresh)))
     if not changed_dates:
         return
-    kept = current.where(F.col(DATE).isin(changed_dates)).join(changed.select("ccn", DATE), ["ccn", DATE], "left_anti")
-    rewritten = kept.unionByName(changed).checkpoint()
+    touched = F.col(DATE).isin(changed_dates)
+    kept = current.where(touched).join(agencies, "ccn", "left_anti").select(*PANEL_COLUMNS)
+    rewritten = kept.unionByName(fresh.where(touched)).checkpoint()
     _replace_partitions(rewritten, f"{store}/panel", DATE)
 
 

@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from snapshot_panel.operators.panel import ownership_event_study
+from snapshot_panel.operators.panel import measure_period_alignment, ownership_event_study
 from snapshot_panel.plans import refresh, resume
 from snapshot_panel.sources.pages import ingest_records
 
@@ -64,16 +64,43 @@ def test_resume_after_partial_write(spark, scratch):
     assert sorted(tuple(r) for r in got) == [(k, i) for k in ("s1", "s2") for i in range(3)]
 
 
-def test_event_study_counts_rows_from_the_first_transition(spark):
-    schema = "ccn string, snapshot_date date, quality_star double, quality_star_delta double, became_financially_owned boolean"
-    d = [dt.date(2025, m, 1) for m in (1, 4, 7, 10)]
+def test_event_study_counts_quarters_from_the_first_transition(spark):
+    schema = (
+        "ccn string, snapshot_date date, quality_star double, quality_star_delta double, "
+        "any_financial_owner boolean, became_financially_owned boolean"
+    )
+    day = dt.date
     rows = [
-        ("A", d[0], 3.0, None, False), ("A", d[1], 4.0, 1.0, True), ("A", d[2], 2.0, -2.0, False), ("A", d[3], 2.0, 0.0, True),
-        ("B", d[0], 5.0, None, False), ("B", d[1], 4.0, -1.0, False),
+        ("A", day(2030, 2, 1), 3.0, None, False, False), ("A", day(2030, 5, 1), 4.0, 1.0, True, True),
+        # A pull is missing here: the next row lies two quarters on.
+        ("A", day(2030, 11, 1), 2.0, -2.0, False, False), ("A", day(2032, 2, 1), 1.0, -1.0, True, True),
+        ("never", day(2030, 2, 1), 5.0, None, False, False),
+        ("always", day(2030, 2, 1), 1.0, None, True, False),
     ]
     got = {r.event_time: r for r in ownership_event_study(spark.createDataFrame(rows, schema)).collect()}
-    assert sorted(k for k in got if k is not None) == [-1, 0, 1, 2]
-    assert got[1].mean_quality_star_delta == -2.0 and got[None].rows == 2
+    assert set(got) == {-1, 0, 2, 7, None}
+    assert got[2].mean_quality_star_delta == -2.0
+    assert (got[None].rows, got[None].mean_quality_star) == (1, 5.0)
+
+
+def test_ratings_get_the_period_of_their_own_measure(spark):
+    day = dt.date
+    panel = spark.createDataFrame(
+        [("A", day(2030, 5, 1), 4.0, False, False), ("A", day(2030, 8, 1), 4.0, False, False)],
+        "ccn string, snapshot_date date, quality_star double, any_financial_owner boolean, became_financially_owned boolean",
+    )
+    periods = spark.createDataFrame(
+        [(day(2030, 5, 1), "QPC", day(2029, 1, 1), day(2029, 12, 31)), (day(2030, 5, 1), "SRV", day(2028, 1, 1), day(2030, 3, 31))],
+        "snapshot_date date, measure_code string, period_start date, period_end date",
+    )
+    got = {r.snapshot_date: (r.period_start, r.days_after_period_end) for r in measure_period_alignment(panel, periods).collect()}
+    assert got == {day(2030, 5, 1): (day(2029, 1, 1), 121), day(2030, 8, 1): (None, None)}
+
+
+def test_a_first_pull_lands_every_column_it_delivers(spark):
+    records = spark.createDataFrame([("s", {"ccn": "82", "brand_new": "x"})], "source_key string, record map<string,string>")
+    columns = refresh.landed_columns(None, "quality_history", refresh.delivered_columns(records, "s"))
+    assert "brand_new" in columns and columns.count("ccn") == 1
 
 
 def test_refresh_keeps_earlier_dates_and_reruns_change_nothing(spark, small, scratch):

@@ -14,25 +14,21 @@ def rows_by_date(df):
     return {r["snapshot_date"].isoformat(): r for r in df.collect()}
 
 
-def test_two_snapshot_transition(spark):
-    q = quality(spark, [("2026-01-01", 0, "017001", "4.5"), ("2026-04-01", 0, "017001", "3.5")])
+def test_a_fund_buys_in_and_leaves(spark):
+    pulls = ["2030-02-01", "2030-05-01", "2030-08-01"]
+    q = quality(spark, [(pull, 4, "82", rating) for pull, rating in zip(pulls, ["2", "3.5", "Not rated"])])
+    family, fund = ("F1", "INDIVIDUAL", "60"), ("F2", "PRIVATE EQUITY FUND", "40%")
     o = owners(
         spark,
-        [
-            ("2026-01-01", 0, "O1", "A0", "INDIVIDUAL", "100"),
-            ("2026-04-01", 0, "O1", "A0", "INDIVIDUAL", "50"),
-            ("2026-04-01", 1, "O1", "A1", "INVESTMENT FIRM", "50"),
-        ],
+        [(pull, n, "E9", *owner) for pull, held in zip(pulls, [[family], [family, fund], [family]]) for n, owner in enumerate(held)],
     )
-    e = enrollments(spark, [("2026-01-01", 0, "O1", "017001"), ("2026-04-01", 0, "O1", "017001")])
+    e = enrollments(spark, [(pull, 0, " E9 ", "82.0") for pull in pulls])
     got = rows_by_date(panel_from_history(q, o, e))
-    jan, apr = got["2026-01-01"], got["2026-04-01"]
-    assert (jan.owner_count, jan.financial_owner_count, jan.max_owner_pct) == (1, 0, 100.0)
-    assert jan.quality_star_delta is None and jan.owner_count_delta is None
-    assert jan.became_financially_owned is False
-    assert (apr.owner_count, apr.financial_owner_count, apr.max_owner_pct) == (2, 1, 50.0)
-    assert apr.quality_star_delta == -1.0 and apr.owner_count_delta == 1
-    assert apr.became_financially_owned is True
+    assert [got[p].owner_count for p in pulls] == [1, 2, 1]
+    assert [got[p].owner_count_delta for p in pulls] == [None, 1, -1]
+    assert [got[p].became_financially_owned for p in pulls] == [False, True, False]
+    assert [got[p].quality_star_delta for p in pulls] == [None, 1.5, None]
+    assert {got[p].max_owner_pct for p in pulls} == {60.0}
 
 
 def test_quality_only_panel(spark):

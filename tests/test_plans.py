@@ -43,13 +43,22 @@ def test_owner_rollup_needs_no_distinct_expansion(spark, small):
     assert "Expand" not in text
 
 
-def test_broadcast_only_within_the_checked_size(spark):
-    from snapshot_panel.functions.joins import bounded_broadcast, release_checked_sides
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    side = spark.range(3).withColumnRenamed("id", "k")
-    small = big.join(bounded_broadcast(side, max_rows=10), "k")
-    large = big.join(bounded_broadcast(side, max_rows=2), "k")
-    assert "BroadcastHashJoin" in plan_text(small)
-    assert sorted(r.k for r in small.collect()) == sorted(r.k for r in large.collect()) == [0, 1, 2]
-    release_checked_sides()
+def test_building_the_panel_only_reads_the_schemas_of_its_tables(spark, small):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning only")
+    try:
+        jobs.build_panel(spark, small)
+        assert len(tracker.getJobIdsForGroup("planning")) <= 3
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_dates_landed_from_outside_are_seen_in_the_same_session(spark, small, scratch):
+    history = spark.read.parquet(f"{small}/quality_history.parquet")
+    newest = max(r[0] for r in history.select("snapshot_date").distinct().collect())
+    target = f"{scratch}/quality_history.parquet"
+    history.where(history.snapshot_date < newest).write.parquet(target)
+    before = jobs.prepare_quality(spark, scratch).select("snapshot_date").distinct().count()
+    history.where(history.snapshot_date == newest).write.mode("append").parquet(target)
+    assert jobs.prepare_quality(spark, scratch).select("snapshot_date").distinct().count() == before + 1
+    assert jobs.latest_snapshot(spark, scratch).count() > 0
