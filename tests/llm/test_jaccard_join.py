@@ -78,3 +78,20 @@ def test_components_of_chains_stars_and_noise(spark):
     nodes = {n for a, b in links for n in (a, b) if a != b}
     frame = spark.createDataFrame([*links, (None, 4)], "x long, y long")
     assert {r.node: r.component for r in components(frame).collect()} == grouped([p for p in links if p[0] != p[1]], nodes)
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    pick = random.Random(12)
+    base = [f"w{k}" for k in range(60)]
+    texts = []
+    for _ in range(70):
+        text = list(base)
+        for _ in range(pick.randrange(5)):
+            text[pick.randrange(60)] = f"z{pick.randrange(999)}"
+        texts.append(" ".join(text))
+    sets = {k: shingles(t, 3) for k, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    found = jaccard_join.similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert {r.id: r.component_id for r in found.collect()} == grouped(links, sets)
