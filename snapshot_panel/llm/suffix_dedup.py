@@ -35,8 +35,9 @@ from .shared import saved
 from .words import _CODES, chunks, mix
 
 LENGTH = 200
-# First bytes of a suffix that tell it from others.
-HEAD = 32
+# First bytes of a suffix that tell it from others. Shorter heads recur in many
+# common lines and have to be looked into; longer ones need more suffixes.
+HEAD = 120
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -260,9 +261,15 @@ def remove_repeats(
     matches = index.matches()
     found = saved(suffixes(rows, length).join(matches, ["head", "stretch"]), "repeated-stretches")
 
-    # Ends of repeated passages: single strings decide.
-    span = F.struct("first", "last")
-    edges = found.where("mixed").groupBy("id").agg(F.collect_list(span).alias("spans"))
+    # Ends of repeated passages: single strings decide. One copy speaks for a stretch with several.
+    one = F.min(F.struct("id", "first", "last")).alias("one")
+    edges = (
+        found.where("mixed")
+        .groupBy("head", "stretch")
+        .agg(one)
+        .groupBy("one.id")
+        .agg(F.collect_list(F.struct("one.first", "one.last")).alias("spans"))
+    )
     packed = rows.select("id", _pack("text").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     strings = saved(
@@ -273,7 +280,7 @@ def remove_repeats(
     )
     twice = saved(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
     single = strings.join(twice, "string").select("id", F.struct(F.col("start").alias("first"), F.col("start").alias("last")).alias("span"))
-    spans = found.where("again").select("id", span.alias("span")).union(single)
+    spans = found.where("again").select("id", F.struct("first", "last").alias("span")).union(single)
     cuts = spans.groupBy("id").agg(F.collect_list("span").alias("spans")).withColumnRenamed("id", "_id")
     return packed.join(cuts, F.col("id").eqNullSafe(F.col("_id")), "left").select(
         "id", _remover(length)("text", "spans").alias("result")
