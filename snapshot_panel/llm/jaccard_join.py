@@ -253,20 +253,18 @@ def similar_sets(
     index = saved(
         rows.select("text").mapInArrow(_index(plan, words_each, percent), "key long, node long"), "segment-index"
     )
-    shared = saved(
-        index.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"),
-        "shared-segments",
-    )
-    meetings = saved(index.join(shared.select("key").hint("shuffle_merge"), "key").distinct(), "segment-groups")
+    shared = saved(index.groupBy("key").count().where("count > 1").select("key"), "shared-segments")
+    meetings = saved(index.join(shared.hint("shuffle_merge"), "key").distinct(), "segment-groups")
+    # Groups of nothing but copies of one text are settled already.
+    sizes = saved(meetings.groupBy("key").count().where("count > 1"), "group-sizes")
+    sized = saved(meetings.join(sizes.hint("shuffle_merge"), "key"), "sized-groups")
 
     # One document stands for each set that met another; its text gives the full set.
-    met = meetings.select("node").distinct()
+    met = sized.select("node").distinct()
     chosen = nodes.join(met.hint("shuffle_merge"), "node").groupBy("node").agg(F.min("id").alias("id"))
     texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
     sets = saved(texts.mapInArrow(_shingles(words_each), "node long, shingles array<long>"), "met-sets")
 
-    sizes = saved(meetings.groupBy("key").count(), "group-sizes")
-    sized = meetings.join(sizes.hint("shuffle_merge"), "key")
     small = sized.where(F.col("count") <= SMALL_GROUP).select("key", "node")
     large = saved(sized.where(F.col("count") > SMALL_GROUP).select("key", "node"), "large-groups")
     links = _links_in_rows(small, sets, percent)
