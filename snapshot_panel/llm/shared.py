@@ -18,7 +18,7 @@ def saved(table: DataFrame, name: str) -> DataFrame:
     """
     spark = table.sparkSession
     path = run_folder(spark, name)
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .shared import saved
-from .words import _CODES, chunks, mix
+from .words import CODES, chunks, mix
 
 LENGTH = 200
 # First bytes of a suffix that tell it from others. Shorter heads recur in many
@@ -53,7 +53,7 @@ class Rolled:
     def __init__(self, data: np.ndarray):
         size = 1 << max(21, int(len(data)).bit_length())
         self.back = _powers(int(BACK), size)
-        terms = _CODES[data] * _powers(int(STEP), size)[: len(data)]
+        terms = CODES[data] * _powers(int(STEP), size)[: len(data)]
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _powers(n: int) -> np.ndarray:
@@ -83,7 +83,7 @@ def hashed_words(
     places = np.flatnonzero(inside)
     firsts = np.searchsorted(places, begins)
     depth = places - np.repeat(begins, np.diff(np.append(firsts, len(places))))
-    terms = _CODES[letters[places]] * _powers(int(depth.max()) + 1)[depth]
+    terms = CODES[letters[places]] * _powers(int(depth.max()) + 1)[depth]
     words = mix(np.add.reduceat(terms, firsts))
     if stem is None:
         return words, bounds
