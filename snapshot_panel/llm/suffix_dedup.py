@@ -200,6 +200,8 @@ def _strings(length: int):
             for doc, packed, spans in zip(*batch.columns, strict=True):
                 text = np.frombuffer(_unpack(packed.as_py()), np.uint8)
                 starts = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans.as_py()]))
+                # Rows that share an id share their spans, which may lie beyond a shorter text.
+                starts = starts[starts + length <= len(text)]
                 parts.append((doc, starts, Rolled(text).hashes(starts, starts + length)))
                 held += len(starts)
                 if held > 200_000:
@@ -269,11 +271,12 @@ def remove_repeats(
         .agg(one)
         .groupBy("one.id")
         .agg(F.collect_list(F.struct("one.first", "one.last")).alias("spans"))
+        .withColumnRenamed("id", "_id")
     )
     packed = rows.select("id", _pack("text").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     strings = saved(
-        packed.join(edges, "id").select("id", "text", "spans").mapInArrow(
+        packed.join(edges, F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "spans").mapInArrow(
             _strings(length), f"id {kind}, start long, string long"
         ),
         "edge-strings",

@@ -42,3 +42,14 @@ def test_equal_arrays_are_merged(spark):
         docs = spark.createDataFrame([(k, f"{k}" * 300)], "id long, text string").selectExpr("id", "cast(text as binary) text")
         index.add(suffix_dedup.suffixes(docs))
     assert [rank for rank, _ in index.arrays] == [2, 1, 0, 0]
+
+
+def test_a_copy_without_an_id_still_counts(spark):
+    pick = random.Random(7)
+    passage, *rest = ("".join(pick.choice("abcdefgh ") for _ in range(260)) for _ in range(5))
+    texts = [rest[0] + passage + rest[1], rest[2] + passage + rest[3]]
+    rows = [(None, texts[0]), (1, texts[1]), (None, "short"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.id, bytes(r.result.text)) for r in suffix_dedup.remove_repeats(docs, length=200).collect()]
+    (cut, _), (other, _) = expected([t.encode() for t in texts], 200)
+    assert len(found) == 4 and (None, cut) in found and (1, other) in found
