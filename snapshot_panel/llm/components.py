@@ -57,3 +57,17 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         edges.select("a", "a").distinct()
     )
+
+
+def smallest_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``component_id`` to ``rows``: the smallest id among all rows of the same component.
+
+    ``rows`` has an ``id`` and a ``node``; ``labels`` gives the component of
+    every linked node. Rows without a node keep their own id.
+    """
+    grouped = rows.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    smallest = saved(
+        grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id")), "component-ids"
+    )
+    found = grouped.join(smallest, "group", "left").drop("group")
+    return found.withColumn("component_id", F.coalesce("component_id", "id"))

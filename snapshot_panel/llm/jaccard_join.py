@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .components import components
+from .components import components, smallest_ids
 from .shared import saved
 from .words import UNSPACED, chunks, hashed_words, mix
 
@@ -272,13 +272,7 @@ def similar_sets(
         links = links.union(_links_in_blocks(large, sets, percent))
     labels = saved(components(links), "similar-sets")
 
-    grouped = nodes.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    smallest = saved(
-        grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id")), "component-ids"
-    )
-    return grouped.join(smallest, "group", "left").select(
-        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    )
+    return smallest_ids(nodes, labels).select("id", "n_shingles", "component_id")
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,9 @@ _BYTES = np.arange(256)
 # Words end only at ASCII white space. (A zero byte inside a word is rare and reads as 1.)
 UNSPACED = byte_table(~np.isin(_BYTES, [32, *range(9, 14)]))
 UNSPACED[0] = 1
+# The same words with their case. A zero byte takes the place of the tab, so that no two words read alike.
+CASED = np.where(np.isin(_BYTES, [32, *range(9, 14)]), 0, _BYTES).astype(np.uint8)
+CASED[0] = 9
 # Words are digits, letters and all non-ASCII characters.
 LETTERS = byte_table(
     ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES > 127)
@@ -62,6 +65,21 @@ def chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
+def text_parts(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The chunk as it is, or a long text on its own in parts of a few megabytes, cut between words."""
+    start = 0
+    while len(offsets) == 2 and len(data) - start > 2 * CHUNK_BYTES:
+        cut = start + CHUNK_BYTES
+        while cut < len(data) and not (blanks := np.flatnonzero(table[data[cut : cut + CHUNK_BYTES]] == 0)).size:
+            cut += CHUNK_BYTES
+        if cut >= len(data):
+            break
+        cut += int(blanks[0])
+        yield data[start:cut], np.array([0, cut - start])
+        start = cut
+    yield (data, offsets) if start == 0 else (data[start:], np.array([0, len(data) - start]))
+
+
 def hashed_words(
     data: np.ndarray, offsets: np.ndarray, table: np.ndarray, stem: int | None = None
 ) -> tuple[np.ndarray, ...]:
