@@ -171,7 +171,8 @@ def find_runs(
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *keys)
     runs = saved(_runs(docs.select(*keys, text.alias("text")), min_words, min_repeats), "periodic-runs")
     none = F.array().cast("array<struct<start: bigint, period: bigint, length: bigint>>")
-    return keyed.join(runs, ["a", "b"], "left").select("doc", F.coalesce("runs", none).alias("runs"))
+    # Texts are dealt out by key at every size, however few have runs.
+    return keyed.join(runs.hint("shuffle_merge"), ["a", "b"], "left").select("doc", F.coalesce("runs", none).alias("runs"))
 
 
 @F.arrow_udf(StringType())
