@@ -2,16 +2,19 @@
 
 Two sets with Jaccard similarity of at least T differ in few shingles, at most
 H for sets of their sizes. The universe of shingles is cut into segments by
-hash. If both sets' parts of every segment differed by too much, the sets would
-differ in more than H shingles: so some segment must agree. Each segment gets an
-allowance: 1 asks for equal parts, 2 lets them differ by one shingle. With
-allowances that add up to H + 1, every similar pair meets in a segment.
+hash. Differences reach at most H segments, so a set that fills more than H
+has one whose part is equal in both.
 
 - *Size bands.* H and the segments depend on the sizes. Sets are grouped in
   bands; each is indexed in its own band and in lower ones that may hold
   partners.
-- *Equal parts* are found by a hash of the part. *One difference* is found by
-  also indexing the part with each of its shingles left out.
+- *Segment subsets.* A set is indexed by hashes of its first H + 1 filled parts
+  in the order of the segments. Of two similar sets, neither can have more than
+  H parts before the first one they share, so these parts meet.
+- *One-deletion neighbourhoods.* The few sets that fill H segments or fewer are
+  also indexed in segments with allowances: 1 asks for equal parts, be they
+  empty, 2 lets them differ by one shingle, found by leaving out each in turn.
+  With allowances that add up to H + 1, some segment must agree.
 - *Cost-based allocation.* For every band, the share of segments with allowance
   2 is chosen from the number of sets in it: more index rows against fewer
   chance meetings.
@@ -26,6 +29,7 @@ returns no more links than it has sets. Shingles are compared by 64-bit hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +41,7 @@ from .components import components, smallest_ids
 from .shared import saved
 from .words import UNSPACED, chunks, hashed_words, mix
 
-BAND_GROWTH = 1.4
+BAND_GROWTH = 2
 # What verifying one pair costs, in index rows.
 PAIR_COST = 50
 # Groups of up to so many sets are paired row by row; larger ones in blocks of BLOCK sets.
@@ -60,6 +64,11 @@ def most_differences(sizes: int, percent: int) -> int:
     return (100 - percent) * sizes // (100 + percent)
 
 
+def most_partner_differences(size: int, percent: int) -> int:
+    """Most shingles in which a set of this size differs from any similar one."""
+    return most_differences(size + 100 * size // percent, percent)
+
+
 def allocate(band: tuple[int, int], n_sets: int, percent: int) -> tuple[int, int]:
     """(segments with allowance 2, segments with allowance 1) of least expected cost.
 
@@ -67,7 +76,7 @@ def allocate(band: tuple[int, int], n_sets: int, percent: int) -> tuple[int, int
     ``t`` shingles on average are empty with chance ``exp(-t)``.
     """
     low, high = band
-    needed = most_differences(high + 100 * high // percent, percent) + 1
+    needed = most_partner_differences(high, percent) + 1
     best = None
     for double in range(0, (needed + 1) // 2 + 1, max(1, needed // 16)):
         single = max(0, needed - 2 * double)
@@ -81,6 +90,12 @@ def allocate(band: tuple[int, int], n_sets: int, percent: int) -> tuple[int, int
     return best[1], best[2]
 
 
+def filled_segments(band: tuple[int, int], percent: int) -> int:
+    """Segments of a band in which nearly every set fills more than it may differ in from a similar one."""
+    most = most_partner_differences(band[1], percent)
+    return most + most // 3 + 2
+
+
 def shingle_sets(texts: pa.Array, words_each: int):
     """Sorted distinct shingle hashes of each text; a text of fewer words has one shingle of all."""
     for data, offsets in chunks(texts):
@@ -117,8 +132,18 @@ def _nodes(words_each: int):
     return sets
 
 
-def segment_keys(shingles: np.ndarray, band: int, double: int, single: int) -> np.ndarray:
-    """Index keys of a set in one band: one for each part, more for parts that may differ."""
+def filled_keys(shingles: np.ndarray, band: int, segments: int) -> np.ndarray:
+    """Index keys of a set's filled parts in one band, in the order of the segments."""
+    part = (shingles >> np.uint64(32)) % np.uint64(segments)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    salts = mix(part[starts] + np.uint64((band << 32) + (1 << 31)))
+    return mix(np.add.reduceat(mix(shingles[order]), starts) + salts)
+
+
+def neighbour_keys(shingles: np.ndarray, band: int, double: int, single: int) -> np.ndarray:
+    """Index keys of all parts of a set in one band, empty ones too; more for parts that may differ."""
     n_parts = double + single
     part = ((shingles >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
@@ -132,17 +157,23 @@ def segment_keys(shingles: np.ndarray, band: int, double: int, single: int) -> n
     return mix(np.concatenate([totals + salts, shorter]))
 
 
+def index_keys(shingles: np.ndarray, plan: dict[tuple[int, int], tuple[int, int]], percent: int) -> Iterator[np.ndarray]:
+    """All index keys of a set, band by band."""
+    size = len(shingles)
+    most = most_partner_differences(size, percent)
+    for (low, high), allowances in plan.items():
+        if low <= size and percent * size <= 100 * high:
+            keys = filled_keys(shingles, low, filled_segments((low, high), percent))
+            yield keys[: most + 1]
+            if len(keys) <= most:
+                yield neighbour_keys(shingles, low, *allowances)
+
+
 def _index(plan: dict[tuple[int, int], tuple[int, int]], words_each: int, percent: int):
     def keys(batches):
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), words_each):
-                size = len(shingles)
-                rows = [
-                    segment_keys(shingles, low, *parts)
-                    for (low, high), parts in plan.items()
-                    if low <= size and percent * size <= 100 * high
-                ]
-                if rows:
+                if rows := list(index_keys(shingles, plan, percent)) if len(shingles) else []:
                     found = np.concatenate(rows).view(np.int64)
                     node = np.full(len(found), set_node(shingles))
                     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(node)], ["key", "node"])

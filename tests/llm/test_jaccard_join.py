@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from snapshot_panel.llm import jaccard_join
@@ -62,6 +63,25 @@ def test_every_allocation_meets_the_pigeonhole_bound():
             assert 2 * double + single > jaccard_join.most_differences(band[1] + 100 * band[1] // 80, 80)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+@pytest.mark.parametrize("fills_few", [False, True])
+def test_similar_sets_share_an_index_key(monkeypatch, percent, fills_few):
+    """Also sets of different bands, and sets that fill too few segments."""
+    if fills_few:
+        monkeypatch.setattr(jaccard_join, "filled_segments", lambda band, percent: 1 + band[1] // 20)
+    draw = np.random.default_rng(percent)
+    for size in [*range(1, 60), 90, 250, 700] * 8:
+        one = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
+        lost = int(draw.integers(0, size))
+        new = np.unique(draw.integers(0, 2**63, int(draw.integers(0, 1 + size // 3))).astype(np.uint64))
+        other = np.unique(np.concatenate([one[lost * (100 - percent) // 100 :], new]))
+        common = len(np.intersect1d(one, other))
+        plan = {b: jaccard_join.allocate(b, 10**5, percent) for b in map(jaccard_join.band_of, (len(one), len(other)))}
+        keys = [np.concatenate(list(jaccard_join.index_keys(s, plan, percent))) for s in (one, other)]
+        if 100 * common >= percent * (len(one) + len(other) - common):
+            assert np.intersect1d(*keys).size
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f"), (9, "other words"), (None, None)]
     found = jaccard_join.similar_sets(spark.createDataFrame(rows, "doc_id long, text string"))
