@@ -19,11 +19,13 @@ has one whose part is equal in both.
   2 is chosen from the number of sets in it: more index rows against fewer
   chance meetings.
 
-Pairs that meet are verified on their full sets. Documents with equal sets are
-one node from the start. Small groups of sets that meet in a segment are paired
-row by row. Sets of larger groups, say thousands of slightly different copies,
-are dealt into blocks, and every two blocks are compared inside one task, which
-returns no more links than it has sets. Shingles are compared by 64-bit hashes.
+Documents with equal sets are one node from the start. Sets that meet in a
+segment are paired by number, and pairs whose shingles fall too differently into
+256 buckets are dropped: the counts can't differ by more than the sets. What is
+left forms families. Their full sets are dealt into blocks, and every two blocks
+of a family are compared inside one task, which returns no more links than it
+has sets. Groups too large to be paired, say thousands of slightly different
+copies, join their family as they are. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -44,7 +46,8 @@ from .words import UNSPACED, chunks, hashed_words, mix
 BAND_GROWTH = 2
 # What verifying one pair costs, in index rows.
 PAIR_COST = 50
-# Groups of up to so many sets are paired row by row; larger ones in blocks of BLOCK sets.
+BUCKETS = 256
+# Larger groups aren't paired before their sets are compared, in blocks of BLOCK sets.
 SMALL_GROUP = 32
 BLOCK = 128
 
@@ -171,35 +174,68 @@ def index_keys(shingles: np.ndarray, plan: dict[tuple[int, int], tuple[int, int]
 
 def _index(plan: dict[tuple[int, int], tuple[int, int]], words_each: int, percent: int):
     def keys(batches):
+        seen = set()
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), words_each):
-                if rows := list(index_keys(shingles, plan, percent)) if len(shingles) else []:
+                # Copies in one partition are indexed once.
+                if not len(shingles) or (node := set_node(shingles)) in seen:
+                    continue
+                seen.add(node)
+                if rows := list(index_keys(shingles, plan, percent)):
                     found = np.concatenate(rows).view(np.int64)
-                    node = np.full(len(found), set_node(shingles))
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(node)], ["key", "node"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), node))], ["key", "node"])
 
     return keys
 
 
+def bucket_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket, 255 at most."""
+    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
 def _shingles(words_each: int):
     def sets(batches):
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), words_each)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            found = list(shingle_sets(batch.column(1), words_each))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                    pa.array([len(s) for s in found], pa.int64()),
+                    pa.array([bucket_counts(s) for s in found], pa.binary()),
+                ],
+                ["node", "shingles", "size", "counts"],
+            )
 
     return sets
 
 
-def _links_in_rows(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs (a, b) among the members of each small group."""
+def _may_be_similar(percent: int):
+    def check(batches):
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            one, other = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16) for k in (4, 5)
+            )
+            apart = np.abs(one - other).sum(axis=1)
+            near = pa.array(apart <= (100 - percent) * sizes // (100 + percent))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["a", "b"])
+
+    return check
+
+
+def _promising_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of each small group, without those that bucket counts rule out."""
     pairs = groups.join(groups.toDF("key", "other").hint("shuffle_merge"), "key").where("node < other")
-    both = (
+    left = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("counts").alias("counts_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("counts").alias("counts_b"))
+    return (
         saved(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "candidate-pairs")
-        .join(sets.toDF("a", "left").hint("shuffle_merge"), "a")
-        .join(sets.toDF("b", "right").hint("shuffle_merge"), "b")
+        .join(left.hint("shuffle_merge"), "a")
+        .join(right.hint("shuffle_merge"), "b")
+        .select("a", "b", "size_a", "size_b", "counts_a", "counts_b")
+        .mapInArrow(_may_be_similar(percent), "a long, b long")
     )
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -232,14 +268,9 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _links_in_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs among sets that large groups connect.
-
-    Groups that share members are one family, so that two sets which meet in
-    many segments are compared once.
-    """
-    first = saved(groups.groupBy("key").agg(F.min("node").alias("first")), "group-firsts")
-    families = saved(components(groups.join(first, "key").select("node", "first")), "set-families")
+def _links_in_families(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs among the sets that meetings connect, so that two sets are compared once."""
+    families = saved(components(meetings), "set-families")
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (
@@ -248,7 +279,7 @@ def _links_in_blocks(groups: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .select("component", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
     return (
-        dealt.join(sets.hint("shuffle_merge"), "node")
+        dealt.join(sets.select("node", "shingles").hint("shuffle_merge"), "node")
         .groupBy("component", "one", "two")
         .applyInArrow(_compare_blocks(percent), "a long, b long")
     )
@@ -281,26 +312,23 @@ def similar_sets(
         population[band] = population.get(band, 0) + count
     plan = {band: allocate(band, count, percent) for band, count in population.items()}
 
-    index = saved(
-        rows.select("text").mapInArrow(_index(plan, words_each, percent), "key long, node long"), "segment-index"
-    )
-    shared = saved(index.groupBy("key").count().where("count > 1").select("key"), "shared-segments")
-    meetings = saved(index.join(shared.hint("shuffle_merge"), "key").distinct(), "segment-groups")
-    # Groups of nothing but copies of one text are settled already.
-    sizes = saved(meetings.groupBy("key").count().where("count > 1"), "group-sizes")
+    # One shuffle brings the keys together; only those of different sets are kept.
+    index = rows.select("text").mapInArrow(_index(plan, words_each, percent), "key long, node long")
+    group = Window.partitionBy("key")
+    ends = index.select("*", F.min("node").over(group).alias("least"), F.max("node").over(group).alias("greatest"))
+    meetings = saved(ends.where("least < greatest").select("key", "node").distinct(), "segment-groups")
+    sizes = saved(meetings.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("first")), "group-sizes")
     sized = saved(meetings.join(sizes.hint("shuffle_merge"), "key"), "sized-groups")
 
     # One document stands for each set that met another; its text gives the full set.
     met = sized.select("node").distinct()
     chosen = nodes.join(met.hint("shuffle_merge"), "node").groupBy("node").agg(F.min("id").alias("id"))
     texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
-    sets = saved(texts.mapInArrow(_shingles(words_each), "node long, shingles array<long>"), "met-sets")
+    sets = saved(texts.mapInArrow(_shingles(words_each), "node long, shingles array<long>, size long, counts binary"), "met-sets")
 
-    small = sized.where(F.col("count") <= SMALL_GROUP).select("key", "node")
-    large = saved(sized.where(F.col("count") > SMALL_GROUP).select("key", "node"), "large-groups")
-    links = _links_in_rows(small, sets, percent)
-    if not large.isEmpty():
-        links = links.union(_links_in_blocks(large, sets, percent))
+    pairs = _promising_pairs(sized.where(F.col("count") <= SMALL_GROUP).select("key", "node"), sets, percent)
+    crowds = sized.where(F.col("count") > SMALL_GROUP).select("first", "node")
+    links = _links_in_families(pairs.union(crowds), sets, percent)
     labels = saved(components(links), "similar-sets")
 
     return smallest_ids(nodes, labels).select("id", "n_shingles", "component_id")
