@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, linkage, owners, panel, quality
-from .plans import refresh, resume
+from .functions import text
+from .operators import audit, linkage, owners, panel, quality, research
+from .plans import full_snapshots, refresh, resume, store
+from .plans.build import NoQualitySnapshot
 from .plans.build import build_from_snapshots as _build_from_snapshots
 from .schema import (
     ENROLLMENT_FIELDS,
@@ -23,7 +25,7 @@ from .schema import (
     QUALITY_STAR_ALIASES,
     SURVEY_STAR_ALIASES,
 )
-from .sources import catalogs, landed, pages
+from .sources import catalogs, files, landed, pages
 from .sources.landed import DATE, ORDINAL
 from .sources.tables import read_table
 from .storage import run_folder
@@ -324,8 +326,11 @@ def title_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return catalogs.title_suggestions(unresolved, catalogs.catalog_items(fetches), registry)
 
 
-def resolve_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogs.resolve_sources(_registry(spark, folder), _fetches(spark, folder))
+def resolve_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve all dataset ids and store them for the ingest."""
+    path = f"{out_dir or run_folder(spark, 'resolved')}/dataset_ids"
+    catalogs.resolve_sources(_registry(spark, folder), _fetches(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def distribution_id_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,8 +356,32 @@ def snake_case(spark: SparkSession, folder: str) -> DataFrame:
     return pages.snake_case_report(_pages(spark, folder))
 
 
-def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.ingest_records(_pages(spark, folder))
+def pull_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.pull_outcomes(_pages(spark, folder), catalogs.resolved_ids(_winners(spark, folder)))
+
+
+def ingest_snapshots(
+    spark: SparkSession, folder: str, path: str | None = None, max_pages: int = 0, overwrite: bool = False
+) -> DataFrame:
+    """Store every source and date of the pull as one snapshot; return the records as stored.
+
+    Refuses to replace a snapshot that the store at ``path`` holds already,
+    unless ``overwrite`` is set.
+    """
+    path = path or run_folder(spark, "ingest")
+    records = pages.ingest_records(_pages(spark, folder), max_pages)
+    written = store.land([records], path, overwrite)
+    stored = store.read_snapshots(spark, path)
+    return records.limit(0) if stored is None else stored.join(written, ["source_key", DATE], "left_semi").select(*records.columns)
+
+
+def land_full_snapshots(
+    spark: SparkSession, folder: str, path: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Store the pull with every delivered column; report which are new, kept or gone."""
+    path = path or run_folder(spark, "full-snapshots")
+    records = pages.ingest_records(_pages(spark, folder))
+    return full_snapshots.land_full_snapshots(records, _history(spark, folder), path, overwrite)
 
 
 def _history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -363,6 +392,26 @@ def _history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+NUMBERS_FROM = "2025-01-01"
+
+
+def build_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history as dated files, each with its own columns, and build the panel from them.
+
+    Ratings and percentages are text at first and numbers in later files.
+    """
+    path = run_folder(spark, "snapshot-files")
+    tables = {}
+    for key, table in _history(spark, folder).items():
+        numeric = (*QUALITY_STAR_ALIASES, *SURVEY_STAR_ALIASES, *PCT_ALIASES)
+        numbers = {c: text.lenient_numeric(c) for c in numeric if c in table.columns}
+        files.write_snapshot_files(table, path, key, numbers, NUMBERS_FROM)
+        tables[key] = files.read_snapshot_files(spark, path, key)
+    if tables["hha_quality"] is None:
+        raise NoQualitySnapshot("no quality snapshot has landed; nothing to build")
+    return _rebuild(spark, tables, "panel-of-files")
+
+
 def _rebuild(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> DataFrame:
     return _build_from_snapshots(
         spark,
@@ -375,48 +424,48 @@ def _rebuild(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> Dat
 
 def quarterly_refresh(spark: SparkSession, folder: str, max_pages: int = 0) -> DataFrame:
     """Ingest the newest pull, land it next to the history, rebuild everything."""
-    store = run_folder(spark, "snapshots")
-    tables = refresh.refresh_history(spark, _pages(spark, folder), _history(spark, folder), store, max_pages)
+    path = run_folder(spark, "snapshots")
+    tables = refresh.refresh_history(spark, _pages(spark, folder), _history(spark, folder), path, max_pages)
     return _rebuild(spark, tables, "refresh")
 
 
 def full_run(spark: SparkSession, folder: str, max_pages: int = 0) -> DataFrame:
     """Resolve ids from the newest catalog fetch, ingest matching pages, rebuild.
 
-    Page series whose dataset id differs from the resolved one are skipped.
+    Page series whose dataset id differs from the resolved one are skipped; a
+    table of outcomes lists every series of the pull.
     """
     fetches = _fetches(spark, folder)
     newest = fetches.select(F.max("run_date")).scalar()
     resolved = catalogs.resolve_sources(_registry(spark, folder), fetches.where(F.col("run_date") == newest))
     wanted = resolved.select(F.col("key").alias("source_key"), "dataset_id", "run_date")
     api = _pages(spark, folder).join(wanted, ["source_key", "dataset_id", "run_date"], "left_semi")
-    store = run_folder(spark, "snapshots")
-    tables = refresh.refresh_history(spark, api, _history(spark, folder), store, max_pages)
-    return _rebuild(spark, tables, "full-run")
+    run = run_folder(spark, "full-run")
+    # What was skipped or quarantined, and why, stands beside the snapshots.
+    newest_pages = _pages(spark, folder).where(F.col("run_date") == newest)
+    pages.pull_outcomes(newest_pages, resolved).write.parquet(f"{run}/outcomes")
+    tables = refresh.refresh_history(spark, api, _history(spark, folder), f"{run}/snapshots", max_pages)
+    return _rebuild(spark, tables, "full-run-panel")
 
 
 def snapshot_upsert(spark: SparkSession, folder: str, overwrite: bool = True) -> DataFrame:
-    """Per (source, date) after landing the newest pull over the history."""
-    api = _pages(spark, folder)
+    """Land the history, then the newest pull over it; report what the store holds afterwards."""
+    path = run_folder(spark, "upsert")
     history = _history(spark, folder)
-    records = pages.ingest_records(api)
-    fresh = refresh.new_snapshots(api, history, records)
-    out = None
-    for key, new in fresh.items():
-        merged = refresh.upsert_snapshots(history[key], new, overwrite)
-        per_date = merged.select(DATE, ORDINAL, "_from_new_pull").distinct().groupBy(DATE).agg(
-            F.count(F.lit(1)).alias("records"), F.bool_or("_from_new_pull").alias("from_new_pull")
-        )
-        report = per_date.select(F.lit(key).alias("source_key"), DATE, "records", "from_new_pull")
-        out = report if out is None else out.unionByName(report)
-    return out
+    fresh = refresh.new_snapshots(_pages(spark, folder), history, pages.ingest_records(_pages(spark, folder)))
+    named = lambda tables: [table.withColumn("source_key", F.lit(key)) for key, table in tables.items()]
+    store.land(named({key: landed.distinct_records(table) for key, table in history.items()}), path)
+    pulled = store.land(named(fresh), path, overwrite).select("source_key", DATE, F.lit(True).alias("pulled"))
+    return store.manifest(spark, path).join(pulled, ["source_key", DATE], "left").select(
+        "source_key", DATE, "records", F.col("pulled").isNotNull().alias("from_new_pull")
+    )
 
 
 def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest into a snapshot store with restart-safe landing, then read it back."""
-    store = run_folder(spark, "ingest")
-    resume.resume_ingest(_pages(spark, folder), store)
-    return resume.read_store(spark, store)
+    path = run_folder(spark, "ingest")
+    resume.resume_ingest(_pages(spark, folder), path)
+    return resume.read_store(spark, path)
 
 
 def shared_owner_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,6 +493,22 @@ def measure_period_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return panel.measure_period_alignment(_panel(spark, folder), periods)
 
 
+PULL_FINAL = "2026-04-15 00:00:00"
+
+
+def panel_revisions(spark: SparkSession, folder: str, as_of: str = PULL_FINAL) -> DataFrame:
+    """Panel rows of the build at ``as_of`` that today's build revises."""
+    return research.panel_revisions(panel_as_of(spark, folder, as_of), _panel(spark, folder), as_of)
+
+
+def ownership_effect_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return research.ownership_effect_estimate(_panel(spark, folder))
+
+
+def owner_quality_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return research.owner_quality_comparison(_linked(spark, folder), _panel(spark, folder))
+
+
 def owner_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return owners.owner_name_resolution(_o(spark, folder))
 

@@ -28,6 +28,10 @@ class SchemaDrift(RuntimeError):
     """A snapshot lacks every known name of a column the build depends on."""
 
 
+# Names of the columns that a record's snapshot carries, where files tell them.
+CARRIED = "_carried_columns"
+
+
 @dataclass(frozen=True)
 class Field:
     """A logical field and the column names it has been published under.
@@ -48,7 +52,10 @@ def _choice(name: str) -> str:
 
 
 def alias_choices(records: DataFrame, fields: tuple[Field, ...], date_col: str = DATE) -> DataFrame:
-    """One row per date with the chosen source column name of each field."""
+    """One row per date with the chosen source column name of each field.
+
+    A date carries the columns that its files list, or else those with a value.
+    """
     present = {a for f in fields for a in f.aliases if a in records.columns}
     for f in fields:
         if f.required and not any(a in present for a in f.aliases):
@@ -56,9 +63,9 @@ def alias_choices(records: DataFrame, fields: tuple[Field, ...], date_col: str =
                 f"no column for required field '{f.name}' (tried {', '.join(f.aliases)}); "
                 f"columns seen: {sorted(records.columns)[:15]}"
             )
-    carried = records.groupBy(date_col).agg(
-        *[F.max(F.col(a).isNotNull()).alias(f"_has_{a}") for a in sorted(present)]
-    )
+    listed = CARRIED in records.columns
+    carries = lambda a: F.array_contains(CARRIED, a) if listed else F.col(a).isNotNull()
+    carried = records.groupBy(date_col).agg(*[F.max(carries(a)).alias(f"_has_{a}") for a in sorted(present)])
     picks = []
     for f in fields:
         options = [F.when(F.col(f"_has_{a}"), F.lit(a)) for a in f.aliases if a in present]

@@ -50,6 +50,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(jvm_path))
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str):
     """The Parquet dataset at ``path``, or None when nothing has been written there.
 

@@ -46,6 +46,20 @@ def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+def _rewrite_dates(rows: DataFrame, dates: list, path: str) -> None:
+    """Replace the panel rows of whole dates, also of those that have none left.
+
+    A row without an agency marks every date, so that its old partition is replaced.
+    """
+    marks = rows.sparkSession.createDataFrame([(d,) for d in dates], f"{DATE} date")
+    _replace_partitions(rows.unionByName(marks, allowMissingColumns=True), path, DATE)
+
+
+def _read_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    stored = _read(spark, path)
+    return None if stored is None else stored.where("ccn is not null")
+
+
 def as_row_stream(stream: DataFrame, table: str) -> DataFrame:
     """One landed table's stream as (table, landed_at, row JSON) for the union."""
     return stream.select(
@@ -115,18 +129,18 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
     linked = bridge_join(owners, bridge_distinct(now["enrollment_history"]), pairing)
     base = attach_ownership(quality, prepare_ownership(linked)).checkpoint()
     agencies = base.select("ccn")
-    stored = _read(spark, f"{store}/base")
+    stored = _read_rows(spark, f"{store}/base")
     if stored is not None:
         # Agencies that these dates no longer have lose their rows there.
         agencies = agencies.union(stored.where(F.col(DATE).isin(dates)).select("ccn"))
     agencies = agencies.distinct().checkpoint()
-    _replace_partitions(base, f"{store}/base", DATE)
+    _rewrite_dates(base, dates, f"{store}/base")
 
-    history = spark.read.parquet(f"{store}/base").join(agencies, "ccn", "left_semi")
+    history = _read_rows(spark, f"{store}/base").join(agencies, "ccn", "left_semi")
     fresh = add_lags(history.select(*PANEL_COLUMNS[:11])).checkpoint()
-    current = _read(spark, f"{store}/panel")
+    current = _read_rows(spark, f"{store}/panel")
     if current is None:
-        _replace_partitions(fresh, f"{store}/panel", DATE)
+        _rewrite_dates(fresh, dates, f"{store}/panel")
         return
     current = current.select(*PANEL_COLUMNS)
     outdated = current.join(agencies, "ccn", "left_semi").select(*PANEL_COLUMNS)
@@ -136,7 +150,7 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
     touched = F.col(DATE).isin(changed_dates)
     kept = current.where(touched).join(agencies, "ccn", "left_anti").select(*PANEL_COLUMNS)
     rewritten = kept.unionByName(fresh.where(touched)).checkpoint()
-    _replace_partitions(rewritten, f"{store}/panel", DATE)
+    _rewrite_dates(rewritten, changed_dates, f"{store}/panel")
 
 
 def start(
@@ -157,4 +171,4 @@ def start(
 
 def maintained_panel(spark: SparkSession, store: str) -> DataFrame:
     """The panel as maintained so far."""
-    return spark.read.parquet(f"{store}/panel").select(*PANEL_COLUMNS)
+    return _read_rows(spark, f"{store}/panel").select(*PANEL_COLUMNS)

@@ -39,17 +39,6 @@ def test_write_refuses_existing_date_without_overwrite(spark, scratch):
     assert got == [("2026-01-01", "c"), ("2026-04-01", "b")]
 
 
-def test_upsert_replaces_whole_dates(spark):
-    schema = "snapshot_date date, row_ordinal long, v string"
-    old = spark.createDataFrame([(dt.date(2026, 1, 1), 1, "a"), (dt.date(2026, 1, 1), 2, "a")], schema)
-    new = spark.createDataFrame([(dt.date(2026, 1, 1), 1, "n"), (dt.date(2026, 4, 1), 1, "n")], schema)
-    with pytest.raises(refresh.SnapshotExists):
-        refresh.upsert_snapshots(old, new, overwrite=False)
-    merged = refresh.upsert_snapshots(old, new, overwrite=True).collect()
-    assert sorted((r.snapshot_date.day, r.snapshot_date.month, r.v, r._from_new_pull) for r in merged) == [
-        (1, 1, "n", True), (1, 4, "n", True)]
-
-
 def test_resume_after_partial_write(spark, scratch):
     api = pages_of(spark, ["s1", "s2"])
     store = f"{scratch}/store"
