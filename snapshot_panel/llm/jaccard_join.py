@@ -22,9 +22,9 @@ has one whose part is equal in both.
 Documents with equal sets are one node from the start. Sets that meet in a
 segment are paired by number, and pairs whose shingles fall too differently into
 256 buckets are dropped: the counts can't differ by more than the sets. What is
-left forms families. Their full sets are dealt into blocks, and every two blocks
-of a family are compared inside one task, which returns no more links than it
-has sets. Groups too large to be paired, say thousands of slightly different
+left forms families. Their texts are dealt into blocks, each compared inside one
+task, which returns no more links than it has sets. Blocks of a family are
+compared with each other only as far as parts of it aren't linked yet. Groups too large to be paired, say thousands of slightly different
 copies, join their family as they are. Shingles are compared by 64-bit hashes.
 """
 
@@ -35,7 +35,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -193,19 +194,22 @@ def bucket_counts(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
 
 
-def _shingles(words_each: int):
+def _described(words_each: int):
+    """Rows (node, text, size, counts) of the (node, text) rows whose text has the node's set."""
+
     def sets(batches):
         for batch in batches:
-            found = list(shingle_sets(batch.column(1), words_each))
+            nodes, sizes, counts = [], [], []
+            for shingles in shingle_sets(batch.column(1), words_each):
+                nodes.append(set_node(shingles) if len(shingles) else None)
+                sizes.append(len(shingles))
+                counts.append(bucket_counts(shingles))
+            # Another text under the same id has another set.
+            own = pc.equal(batch.column(0), pa.array(nodes, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                    pa.array([len(s) for s in found], pa.int64()),
-                    pa.array([bucket_counts(s) for s in found], pa.binary()),
-                ],
-                ["node", "shingles", "size", "counts"],
-            )
+                [*batch.columns, pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                ["node", "text", "size", "counts"],
+            ).filter(own)
 
     return sets
 
@@ -258,31 +262,70 @@ def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _compare_blocks(percent: int):
+def _compare_blocks(words_each: int, percent: int):
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        sets = [s.values.to_numpy() for s in table.column("shingles").combine_chunks()]
+        sets = [s for texts in table.column("text").chunks for s in shingle_sets(texts, words_each)]
         links = np.array(block_links(sets, percent), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
     return compare
 
 
-def _links_in_families(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs among the sets that meetings connect, so that two sets are compared once."""
+def _links_in_families(meetings: DataFrame, sets: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Similar pairs among the sets that meetings connect, as many as their components need.
+
+    First every set is compared within its own block, which also holds the
+    family's first set. Near copies of one text are mostly linked then. What a
+    large family still lacks are links between its largest part and the others,
+    and among the others: only blocks of these are brought together.
+    """
+
+    def compared(dealt: DataFrame, block: list[str]) -> DataFrame:
+        # Texts are a fraction of the size of their shingle hashes.
+        texts = dealt.join(sets.select("node", "text").hint("shuffle_merge"), "node")
+        return texts.groupBy("component", *block).applyInArrow(_compare_blocks(words_each, percent), "a long, b long")
+
+    def blocks(members: str) -> Column:
+        return F.ceil(F.col(members) / BLOCK).cast("int")
+
+    def dealt_to(n_blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n_blocks)).cast("int")
+
     families = saved(components(meetings), "set-families")
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (
-        families.join(saved(blocks, "family-blocks"), "component")
-        .select("component", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("component", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    sizes = families.groupBy("component").agg(F.count("*").alias("members")).select("component", blocks("members").alias("blocks"))
+    placed = families.join(saved(sizes, "family-blocks"), "component")
+    everywhere = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    own = placed.select("component", "node", F.explode(everywhere.otherwise(F.array(dealt_to("blocks")))).alias("block"))
+    links = saved(compared(own, ["block"]), "links-in-blocks")
+
+    linked = components(links).toDF("node", "part")
+    parted = saved(
+        placed.where("blocks > 1").join(linked, "node", "left").select("component", "node", F.coalesce("part", "node").alias("part")),
+        "family-parts",
     )
-    return (
-        dealt.join(sets.select("node", "shingles").hint("shuffle_merge"), "node")
-        .groupBy("component", "one", "two")
-        .applyInArrow(_compare_blocks(percent), "a long, b long")
+    largest = (
+        parted.groupBy("component", "part")
+        .agg(F.count("*").alias("members"))
+        .groupBy("component")
+        .agg(F.max(F.struct("members", "part")).alias("largest"), F.sum("members").alias("members"))
+        .select("component", "largest.*", (F.col("members") - F.col("largest.members")).alias("others"))
+        .where("others > 0")
+        .select("component", F.col("part").alias("main"), blocks("members").alias("main_blocks"), blocks("others").alias("other_blocks"))
+    )
+    in_main = F.col("part") == F.col("main")
+    last = F.col("main_blocks") + F.col("other_blocks") - 1
+    apart = (
+        parted.join(saved(largest, "largest-parts"), "component")
+        .select(
+            "component",
+            "node",
+            F.when(in_main, dealt_to("main_blocks")).otherwise(F.col("main_blocks") + dealt_to("other_blocks")).alias("own"),
+            F.explode(F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), last)).alias("other"),
+        )
+        .select("component", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
+    return links.union(compared(apart, ["one", "two"]))
 
 
 def similar_sets(
@@ -324,11 +367,11 @@ def similar_sets(
     met = sized.select("node").distinct()
     chosen = nodes.join(met.hint("shuffle_merge"), "node").groupBy("node").agg(F.min("id").alias("id"))
     texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
-    sets = saved(texts.mapInArrow(_shingles(words_each), "node long, shingles array<long>, size long, counts binary"), "met-sets")
+    sets = saved(texts.mapInArrow(_described(words_each), "node long, text binary, size long, counts binary"), "met-sets")
 
     pairs = _promising_pairs(sized.where(F.col("count") <= SMALL_GROUP).select("key", "node"), sets, percent)
     crowds = sized.where(F.col("count") > SMALL_GROUP).select("first", "node")
-    links = _links_in_families(pairs.union(crowds), sets, percent)
+    links = _links_in_families(pairs.union(crowds), sets, words_each, percent)
     labels = saved(components(links), "similar-sets")
 
     return smallest_ids(nodes, labels).select("id", "n_shingles", "component_id")

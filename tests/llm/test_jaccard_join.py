@@ -91,6 +91,12 @@ def test_repeated_and_missing_ids(spark):
     assert jaccard_join.similar_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_another_text_under_an_id_lends_it_no_links(spark):
+    rows = [(1, "a b c d e f g"), (1, "p q r s t u v"), (2, "a b c d e f g h"), (3, "p q r s t u v w"), (4, "k l m n o")]
+    found = jaccard_join.similar_sets(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80)
+    assert {(r.id, r.component_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_components_of_chains_stars_and_noise(spark):
     pick = random.Random(8)
     links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)]
@@ -100,7 +106,9 @@ def test_components_of_chains_stars_and_noise(spark):
     assert {r.node: r.component for r in components(frame).collect()} == grouped([p for p in links if p[0] != p[1]], nodes)
 
 
-def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [2, 5, 12])
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch, edits):
+    """From families whose blocks link at once to families that stay in many parts."""
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 3)
     monkeypatch.setattr(jaccard_join, "BLOCK", 8)
     pick = random.Random(12)
@@ -108,7 +116,7 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     texts = []
     for _ in range(70):
         text = list(base)
-        for _ in range(pick.randrange(5)):
+        for _ in range(pick.randrange(edits)):
             text[pick.randrange(60)] = f"z{pick.randrange(999)}"
         texts.append(" ".join(text))
     sets = {k: shingles(t, 3) for k, t in enumerate(texts)}
