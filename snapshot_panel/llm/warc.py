@@ -32,6 +32,13 @@ def _record_name(record_id: Column) -> Column:
     return F.concat(F.lit("<urn:capture:"), F.coalesce(record_id.cast("string"), F.lit("")), F.lit(">"))
 
 
+def _utc_text(time: Column) -> Column:
+    """``time`` in UTC, whatever the session's time zone, as in 2024-05-01T12:00:00Z."""
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(time))
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
+    return F.concat(F.translate(utc.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def _header_block() -> Column:
     """WARC and HTTP headers of a record, up to the first payload byte."""
     revisit = F.col("refers_to").isNotNull()
@@ -50,7 +57,7 @@ def _header_block() -> Column:
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "), F.col("refers_to")))
         .otherwise(""),
         F.lit("\r\nWARC-Date: "),
-        F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        _utc_text(F.col("captured_at")),
         F.lit("\r\nWARC-Target-URI: "),
         uri,
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
@@ -79,13 +86,13 @@ def write_archive(
     of fully repeated rows one is the response.
 
     A NULL payload is stored as an empty one, a NULL id or URI as an empty
-    header field (a NULL id ranks lowest). ``captured_at`` defaults to now.
+    header field (a NULL id ranks lowest). A missing ``captured_at`` means now.
     """
     rows = captures.select(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{uri_col}`").alias("uri"),
         F.coalesce(F.col(f"`{payload_col}`").cast("binary"), F.lit(b"")).alias("payload"),
-        (F.current_timestamp() if captured_at is None else captured_at).alias("captured_at"),
+        F.coalesce(F.lit(None) if captured_at is None else captured_at, F.current_timestamp()).alias("captured_at"),
     ).withColumn("key", F.unhex(F.sha2("payload", 256)))
 
     # Copies meet only after each task has reduced its own to one.

@@ -54,6 +54,18 @@ def test_records_follow_the_format(archive):
         assert rest.partition(b"\r\n\r\n")[2][:-4] == (b"" if row.record_type == "revisit" else bytes(row.payload))
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_capture_times_are_in_utc(archive, spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # 02:30 UTC of a day on which New York's clocks skip 02:30.
+        records, _ = archive(PAGES[:1], captured_at=F.timestamp_seconds(F.lit(1710037800)))
+        assert b"\r\nWARC-Date: 2024-03-10T02:30:00Z\r\n" in bytes(records.first().record)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_payloads_are_stored_once_and_small_ones_never_shared(archive, spark):
     records, path = archive(PAGES, min_shared_bytes=1)
     assert spark.read.parquet(f"{path}/payloads").count() == 4
