@@ -3,8 +3,8 @@
 Every run of 13 words of a test item is a search string (a shorter item is one
 string itself). For each string length a shift table says how far the search
 may jump when it sees a given pair of words: usually the whole string length,
-so most words are never looked at. Where the pair ends some string, the bucket
-of that pair lists the candidates, which are compared word by word.
+so most words are never looked at. Where the pair ends some string, the hash of
+the words up to there selects a bucket, whose strings are compared word by word.
 
 The test items are read in blocks of bounded size, and each block is searched
 in all documents.
@@ -12,8 +12,12 @@ in all documents.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,51 +40,74 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class PhraseSearch:
-    """Wu-Manber tables for all search strings of one length."""
-
-    def __init__(self, length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[bytes, dict[tuple[bytes, ...], set]]] = {}
-
-    def add(self, phrase: tuple[bytes, ...], item) -> None:
-        size, length = self.block, self.length
-        for end in range(size, length + 1):
-            pair = phrase[end - size : end]
-            self.shift[pair] = min(self.shift.get(pair, length), length - end)
-        bucket = self.buckets.setdefault(phrase[-size:], defaultdict(dict))
-        bucket[phrase[0]].setdefault(phrase, set()).add(item)
+    """Wu-Manber tables for all search strings of one length.
+
+    The strings stay in the list of all items' words, and a string is named by
+    its place there. Shifts and buckets are flat arrays indexed by hashes: two
+    pairs of words in one cell only make a jump shorter.
+    """
+
+    def __init__(self, length: int, items: list[tuple[object, list[bytes]]]):
+        self.length, self.block = length, min(2, length)
+        self.words = [word for _, words in items for word in words]
+        self.ids = [item for item, _ in items]
+        self.starts = [0, *accumulate(len(words) for _, words in items)]
+        self.mask = (1 << (4 * len(self.words)).bit_length()) - 1
+        self.shift = bytearray([min(length - self.block + 1, 255)]) * (self.mask + 1)
+        self.heads = array("i", [-1]) * (self.mask + 1)
+        self.following = array("i", [-1]) * len(self.words)
+        self.also_in: dict[int, set] = {}
+        for item, first, end in zip(self.ids, self.starts[:-1], self.starts[1:], strict=True):
+            self._add(item, first, end)
+
+    def _cell(self, words: list[bytes]) -> int:
+        return hash(tuple(words)) & self.mask
+
+    def _add(self, item, first: int, end: int) -> None:
+        for stop in range(first + self.block, end + 1):
+            cell = self._cell(self.words[stop - self.block : stop])
+            self.shift[cell] = min(self.shift[cell], max(first + self.length - stop, 0))
+        for start in range(first, end - self.length + 1):
+            phrase = self.words[start : start + self.length]
+            known = self._place(phrase)
+            if known < 0:
+                cell = self._cell(phrase)
+                self.following[start], self.heads[cell] = self.heads[cell], start
+            elif known < first:
+                self.also_in.setdefault(known, set()).add(item)
+
+    def _place(self, phrase: list[bytes]) -> int:
+        """Where the words of the items hold ``phrase`` as a search string; -1 if nowhere."""
+        place = self.heads[self._cell(phrase)]
+        while place >= 0 and self.words[place : place + self.length] != phrase:
+            place = self.following[place]
+        return place
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set]]:
         """(start, items) of every place where a search string stands."""
-        size, length = self.block, self.length
-        jump, shift, buckets = length - size + 1, self.shift, self.buckets
-        end = length
+        end = self.length
         while end <= len(words):
-            pair = tuple(words[end - size : end])
-            step = shift.get(pair, jump)
-            if step:
+            if step := self.shift[self._cell(words[end - self.block : end])]:
                 end += step
                 continue
-            start = end - length
-            if candidates := buckets[pair].get(words[start]):
-                if items := candidates.get(tuple(words[start:end])):
-                    yield start, items
+            start = end - self.length
+            place = self._place(words[start:end])
+            if place >= 0:
+                yield start, {self.ids[bisect_right(self.starts, place) - 1], *self.also_in.get(place, ())}
             end += 1
 
 
-def phrase_tables(items: list[tuple], window: int = WINDOW) -> list[PhraseSearch]:
-    """Search tables for (id, text bytes) items; an item without words gives no string."""
-    tables: dict[int, PhraseSearch] = {}
+@lru_cache(maxsize=1)
+def phrase_tables(items: tuple[tuple, ...], window: int = WINDOW) -> list[PhraseSearch]:
+    """Search tables for (id, text bytes) items; an item without words gives no string.
+
+    A Python worker keeps the last tables for its next tasks.
+    """
+    by_length, same = defaultdict(list), {}
     for item, text in items:
-        words = words_of(text)
-        length = min(window, len(words))
-        if length:
-            table = tables.setdefault(length, PhraseSearch(length))
-            for start in range(len(words) - length + 1):
-                table.add(tuple(words[start : start + length]), item)
-    return list(tables.values())
+        if words := [same.setdefault(word, word) for word in words_of(text)]:
+            by_length[min(window, len(words))].append((item, words))
+    return [PhraseSearch(length, own) for length, own in by_length.items()]
 
 
 def _blocks(items: DataFrame, size: int) -> Iterator[list[tuple]]:
@@ -96,33 +123,33 @@ def _blocks(items: DataFrame, size: int) -> Iterator[list[tuple]]:
         yield block
 
 
-def _scanner(block: list[tuple], window: int):
+FOUND = pa.struct(
+    [
+        ("n_words", pa.int64()),
+        ("hits", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+        ("items", pa.list_(pa.string())),
+    ]
+)
+
+
+def _scanner(block: tuple[tuple, ...], window: int):
     """A column function that adds one block's findings to those of earlier blocks."""
 
+    def search(tables: list[PhraseSearch], text: bytes | None, hits: list[dict], items: list[str]) -> dict:
+        words = words_of(text)
+        spans, names = [(s["start"], s["end"]) for s in hits], set(items)
+        for table in tables:
+            for start, ids in table.occurrences(words):
+                spans.append((start, start + table.length))
+                names.update(ids)
+        names.discard(None)
+        return {"n_words": len(words), "hits": merged(spans), "items": sorted(names)}
+
     @F.arrow_udf("struct<n_words: bigint, hits: array<struct<start: int, end: int>>, items: array<string>>")
-    def scan(texts: pa.Array, hits: pa.Array, items: pa.Array) -> pa.Array:
+    def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         tables = phrase_tables(block, window)
-        found = []
-        for text, before, named in zip(texts, hits, items, strict=True):
-            words = words_of(text.as_py())
-            spans = [(s["start"], s["end"]) for s in before.as_py()]
-            names = set(named.as_py())
-            for table in tables:
-                for start, ids in table.occurrences(words):
-                    spans.append((start, start + table.length))
-                    names.update(ids)
-            names.discard(None)
-            found.append({"n_words": len(words), "hits": merged(spans), "items": sorted(names)})
-        return pa.array(
-            found,
-            pa.struct(
-                [
-                    ("n_words", pa.int64()),
-                    ("hits", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    ("items", pa.list_(pa.string())),
-                ]
-            ),
-        )
+        for columns in batches:
+            yield pa.array([search(tables, *(v.as_py() for v in row)) for row in zip(*columns, strict=True)], FOUND)
 
     return scan.asNondeterministic()
 
@@ -168,10 +195,10 @@ def find_test_passages(
     bench = items.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{item_text}`").cast("binary"))
     searched = False
     for block in _blocks(bench, block_bytes):
-        rows = rows.select("doc", _scanner(block, window)(text, F.col("found.hits"), F.col("found.items")).alias("found"))
+        rows = rows.select("doc", _scanner(tuple(block), window)(text, F.col("found.hits"), F.col("found.items")).alias("found"))
         searched = True
     if not searched:
-        rows = rows.select("doc", _scanner([], window)(text, F.col("found.hits"), F.col("found.items")).alias("found"))
+        rows = rows.select("doc", _scanner((), window)(text, F.col("found.hits"), F.col("found.items")).alias("found"))
     return rows
 
 
