@@ -84,11 +84,15 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     """Training strings (value, is_random) from at most ``sample_docs`` documents.
 
     What the fixed patterns catch is random; other long words of the same
-    documents are ordinary. The documents are those whose hashed id is lowest.
+    documents are ordinary. The documents are those whose hashed id is lowest;
+    rows without an id aren't used.
     """
-    rows = docs.select(F.xxhash64(F.col(f"`{id_col}`")).alias("order"), F.col(f"`{text_col}`").alias("text"))
-    chosen = rows.select("order").distinct().orderBy("order").limit(sample_docs)
-    sample = rows.join(chosen, "order", "left_semi")
+    rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(
+        F.xxhash64(F.col(f"`{id_col}`")).alias("order"), F.col(f"`{text_col}`").alias("text")
+    )
+    # Only hashes are sorted; the texts are filtered where they are read.
+    last = rows.select("order").orderBy("order").limit(sample_docs).agg(F.max("order")).first()[0]
+    sample = rows.where(F.col("order") <= F.lit(last))
     text = F.coalesce("text", F.lit(""))
     rest = reduce(lambda t, kind: F.regexp_replace(t, kind[1], " "), BASE_KINDS, text)
     return sample.select(
@@ -104,6 +108,15 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     ).select("sample.*")
 
 
+def random_strings(spark: SparkSession, count: int = 20_000) -> DataFrame:
+    """Training strings (value, is_random) as a key generator makes them: digests in base 64.
+
+    With these the models also know secrets that no fixed pattern announces.
+    """
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
+    return spark.range(count).select(F.rtrim(digest, F.lit("=")).alias("value"), F.lit(True).alias("is_random"))
+
+
 def fit_pair_ratios(samples: DataFrame, smoothing: float = 0.5, backoff: float = 10.0) -> list[float]:
     """Log-likelihood ratio of every pair of characters, random against ordinary.
 
@@ -168,7 +181,7 @@ def listed(spans: Column | str) -> Column:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: secrets by kind, a digest of the pattern matches, and all spans."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = find_secrets(docs, fit_pair_ratios(labelled_strings(docs)))
+    found = find_secrets(docs, fit_pair_ratios(labelled_strings(docs).union(random_strings(spark))))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
