@@ -21,11 +21,12 @@ has one whose part is equal in both.
 
 Documents with equal sets are one node from the start. Sets that meet in a
 segment are paired by number, and pairs whose shingles fall too differently into
-256 buckets are dropped: the counts can't differ by more than the sets. What is
-left forms families. Their texts are dealt into blocks, each compared inside one
+256 buckets are dropped: the counts can't differ by more than the sets. Groups too
+large to be paired, say thousands of slightly different copies, are compared by
+these counts in blocks. What is left forms families. Their texts are dealt into blocks, each compared inside one
 task, which returns no more links than it has sets. Blocks of a family are
-compared with each other only as far as parts of it aren't linked yet. Groups too large to be paired, say thousands of slightly different
-copies, join their family as they are. Shingles are compared by 64-bit hashes.
+compared with each other only as far as parts of it aren't linked yet. Shingles are
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -120,17 +121,22 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True)).view(np.int64)[0])
 
 
+def bucket_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket, 255 at most."""
+    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
 def _nodes(words_each: int):
     def sets(batches):
         for batch in batches:
-            found = [(len(s), set_node(s) if len(s) else None) for s in shingle_sets(batch.column(1), words_each)]
+            found = [
+                (len(s), set_node(s), bucket_counts(s)) if len(s) else (0, None, None)
+                for s in shingle_sets(batch.column(1), words_each)
+            ]
+            sizes, nodes, counts = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([n for n, _ in found], pa.int64()),
-                    pa.array([node for _, node in found], pa.int64()),
-                ],
-                ["id", "n_shingles", "node"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(counts, pa.binary())],
+                ["id", "n_shingles", "node", "counts"],
             )
 
     return sets
@@ -189,29 +195,15 @@ def _index(plan: dict[tuple[int, int], tuple[int, int]], words_each: int, percen
     return keys
 
 
-def bucket_counts(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each bucket, 255 at most."""
-    return np.minimum(np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+def _own_texts(words_each: int):
+    """The (node, text) rows whose text has the node's set; another text under the same id hasn't."""
 
-
-def _described(words_each: int):
-    """Rows (node, text, size, counts) of the (node, text) rows whose text has the node's set."""
-
-    def sets(batches):
+    def own(batches):
         for batch in batches:
-            nodes, sizes, counts = [], [], []
-            for shingles in shingle_sets(batch.column(1), words_each):
-                nodes.append(set_node(shingles) if len(shingles) else None)
-                sizes.append(len(shingles))
-                counts.append(bucket_counts(shingles))
-            # Another text under the same id has another set.
-            own = pc.equal(batch.column(0), pa.array(nodes, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
-                ["node", "text", "size", "counts"],
-            ).filter(own)
+            nodes = [set_node(s) if len(s) else None for s in shingle_sets(batch.column(1), words_each)]
+            yield batch.filter(pc.equal(batch.column(0), pa.array(nodes, pa.int64())))
 
-    return sets
+    return own
 
 
 def _may_be_similar(percent: int):
@@ -242,6 +234,47 @@ def _promising_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFr
     )
 
 
+def _link_by_counts(percent: int):
+    """Links that join all sets of a block which may be similar by their bucket counts."""
+
+    def link(table: pa.Table) -> pa.Table:
+        nodes, sizes = table.column("node").to_numpy(), table.column("size").to_numpy()
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+        group, links = np.arange(len(nodes)), []
+        for k in range(len(nodes)):
+            apart = np.abs(counts - counts[k]).sum(axis=1)
+            for other in np.flatnonzero(apart <= (100 - percent) * (sizes + sizes[k]) // (100 + percent)):
+                if group[other] != group[k]:
+                    links.append((nodes[k], nodes[other]))
+                    group[group == group[other]] = group[k]
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return link
+
+
+def _links_in_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What is left of large groups once bucket counts have been compared, block by block.
+
+    Many sets meet in a passage that they share and have little else in common.
+    Counts are a small part of a text's size, so that such groups fall apart
+    before any text is moved.
+    """
+    groups = saved(components(crowds), "crowds")
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (
+        groups.join(saved(blocks, "crowd-blocks"), "component")
+        .select("component", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("component", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    )
+    return (
+        dealt.join(sets.select("node", "size", "counts").hint("shuffle_merge"), "node")
+        .groupBy("component", "one", "two")
+        .applyInArrow(_link_by_counts(percent), "a long, b long")
+    )
+
+
 def block_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Similar pairs among sorted sets, only as many as their components need."""
     sizes = np.array([len(s) for s in sets])
@@ -272,8 +305,8 @@ def _compare_blocks(words_each: int, percent: int):
     return compare
 
 
-def _links_in_families(meetings: DataFrame, sets: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Similar pairs among the sets that meetings connect, as many as their components need.
+def _links_in_families(families: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Similar pairs among the sets of each family, as many as their components need.
 
     First every set is compared within its own block, which also holds the
     family's first set. Near copies of one text are mostly linked then. What a
@@ -283,8 +316,7 @@ def _links_in_families(meetings: DataFrame, sets: DataFrame, words_each: int, pe
 
     def compared(dealt: DataFrame, block: list[str]) -> DataFrame:
         # Texts are a fraction of the size of their shingle hashes.
-        texts = dealt.join(sets.select("node", "text").hint("shuffle_merge"), "node")
-        return texts.groupBy("component", *block).applyInArrow(_compare_blocks(words_each, percent), "a long, b long")
+        return dealt.join(texts.hint("shuffle_merge"), "node").groupBy("component", *block).applyInArrow(_compare_blocks(words_each, percent), "a long, b long")
 
     def blocks(members: str) -> Column:
         return F.ceil(F.col(members) / BLOCK).cast("int")
@@ -292,7 +324,6 @@ def _links_in_families(meetings: DataFrame, sets: DataFrame, words_each: int, pe
     def dealt_to(n_blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(n_blocks)).cast("int")
 
-    families = saved(components(meetings), "set-families")
     sizes = families.groupBy("component").agg(F.count("*").alias("members")).select("component", blocks("members").alias("blocks"))
     placed = families.join(saved(sizes, "family-blocks"), "component")
     everywhere = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -345,7 +376,7 @@ def similar_sets(
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    nodes = saved(rows.mapInArrow(_nodes(words_each), f"id {id_type}, n_shingles long, node long"), "shingle-sets")
+    nodes = saved(rows.mapInArrow(_nodes(words_each), f"id {id_type}, n_shingles long, node long, counts binary"), "shingle-sets")
 
     # Bands with enough sets for a pair; a single set can only meet its neighbours' band.
     sizes = nodes.where("n_shingles > 0").groupBy("n_shingles").agg(F.approx_count_distinct("node").alias("sets"))
@@ -363,15 +394,20 @@ def similar_sets(
     sizes = saved(meetings.groupBy("key").agg(F.count("*").alias("count"), F.min("node").alias("first")), "group-sizes")
     sized = saved(meetings.join(sizes.hint("shuffle_merge"), "key"), "sized-groups")
 
-    # One document stands for each set that met another; its text gives the full set.
-    met = sized.select("node").distinct()
-    chosen = nodes.join(met.hint("shuffle_merge"), "node").groupBy("node").agg(F.min("id").alias("id"))
-    texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
-    sets = saved(texts.mapInArrow(_described(words_each), "node long, text binary, size long, counts binary"), "met-sets")
-
+    # One document stands for each set that met another.
+    known = nodes.groupBy("node").agg(
+        F.min("id").alias("id"), F.any_value("n_shingles").alias("size"), F.any_value("counts").alias("counts")
+    )
+    sets = saved(known.join(sized.select("node").distinct().hint("shuffle_merge"), "node"), "met-sets")
     pairs = _promising_pairs(sized.where(F.col("count") <= SMALL_GROUP).select("key", "node"), sets, percent)
-    crowds = sized.where(F.col("count") > SMALL_GROUP).select("first", "node")
-    links = _links_in_families(pairs.union(crowds), sets, words_each, percent)
+    crowds = _links_in_crowds(sized.where(F.col("count") > SMALL_GROUP).select("first", "node"), sets, percent)
+    families = saved(components(pairs.union(crowds)), "set-families")
+
+    # Only now are texts moved, those of the families' sets.
+    chosen = families.join(sets.select("node", "id"), "node").select("node", "id")
+    texts = rows.join(chosen.hint("shuffle_merge"), "id").select("node", "text")
+    own = saved(texts.mapInArrow(_own_texts(words_each), "node long, text binary"), "family-texts")
+    links = _links_in_families(families, own, words_each, percent)
     labels = saved(components(links), "similar-sets")
 
     return smallest_ids(nodes, labels).select("id", "n_shingles", "component_id")
