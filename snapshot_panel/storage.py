@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -43,6 +43,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/snapshot_panel/{job}-{uuid.uuid4().hex}"
 
 
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the cluster's shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs only the tasks that ran on it,
+    and gives later joins a plain scan whose size Spark knows and whose hot
+    keys it can split.
+    """
+    spark = table.sparkSession
+    path = run_folder(spark, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the cluster's file system (local, HDFS, object store)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
