@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .shared import saved
-from .words import CODES, chunks, mix
+from .words import CHUNK_BYTES, CODES, chunks, mix
 
 LENGTH = 200
 # First bytes of a suffix that tell it from others. Shorter heads recur in many
@@ -105,6 +105,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH):
     return text[first], start - at, end - at, heads[anchor].view(np.int64), stretch.view(np.int64)
 
 
+def anchors_in_parts(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, part: int = CHUNK_BYTES):
+    """The same kept suffixes, those of a long text some megabytes at a time.
+
+    The last stretch of a part may go on in the next, which starts with it.
+    """
+    start = 0
+    while len(offsets) == 2 and len(data) - start > part:
+        text, first, last, *hashes = anchors(data[start : start + part], np.array([0, part]), length)
+        yield text[:-1], first[:-1] + start, last[:-1] + start, *[h[:-1] for h in hashes]
+        start += int(first[-1])
+    text, first, last, *hashes = anchors(data[start:], np.maximum(offsets - start, 0), length)
+    yield text, first + start, last + start, *hashes
+
+
+def string_hashes(text: np.ndarray, starts: np.ndarray, length: int, part: int = CHUNK_BYTES) -> np.ndarray:
+    """Hashes of the strings at the sorted ``starts``, worked out for some megabytes of text at a time."""
+    found = [np.array([], np.uint64)]
+    for at in range(0, len(text), part):
+        own = starts[slice(*np.searchsorted(starts, [at, at + part]))] - at
+        if len(own):
+            found.append(Rolled(text[at : at + part + length]).hashes(own, own + length))
+    return np.concatenate(found)
+
+
 def _suffixes(length: int):
     """Rows (id, first, last, head, stretch) of the kept suffixes of (id, text) rows."""
 
@@ -112,11 +136,11 @@ def _suffixes(length: int):
         for batch in batches:
             done = 0
             for data, offsets in chunks(batch.column(1)):
-                text, *columns = anchors(data, offsets, length)
-                ids = batch.column(0).take(pa.array(text + done))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *[pa.array(c, pa.int64()) for c in columns]], ["id", "first", "last", "head", "stretch"]
-                )
+                for text, *columns in anchors_in_parts(data, offsets, length):
+                    ids = batch.column(0).take(pa.array(text + done))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, *[pa.array(c, pa.int64()) for c in columns]], ["id", "first", "last", "head", "stretch"]
+                    )
                 done += len(offsets) - 1
 
     return keep
@@ -166,7 +190,6 @@ class SuffixIndex:
         return saved(stretches.join(mixed, "head"), "suffix-matches")
 
 
-
 @F.arrow_udf(T.BinaryType())
 def _pack(texts: pa.Array) -> pa.Array:
     """Length and zstd-compressed bytes of each text, to halve what a shuffle writes."""
@@ -202,7 +225,7 @@ def _strings(length: int):
                 starts = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans.as_py()]))
                 # Rows that share an id share their spans, which may lie beyond a shorter text.
                 starts = starts[starts + length <= len(text)]
-                parts.append((doc, starts, Rolled(text).hashes(starts, starts + length)))
+                parts.append((doc, starts, string_hashes(text, starts, length)))
                 held += len(starts)
                 if held > 200_000:
                     yield rows(parts)

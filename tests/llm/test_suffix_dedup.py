@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from snapshot_panel.llm import suffix_dedup
@@ -53,3 +54,24 @@ def test_a_copy_without_an_id_still_counts(spark):
     found = [(r.id, bytes(r.result.text)) for r in suffix_dedup.remove_repeats(docs, length=200).collect()]
     (cut, _), (other, _) = expected([t.encode() for t in texts], 200)
     assert len(found) == 4 and (None, cut) in found and (1, other) in found
+
+
+def test_same_bytes_removed_at_the_full_length(spark):
+    pick = random.Random(11)
+    word = lambda n: "".join(pick.choice("abcdefgh \n") for _ in range(n))
+    passages = [word(n) for n in (199, 200, 201, 260, 900)]
+    texts = [word(pick.randrange(400)) + pick.choice(passages) + word(pick.randrange(400)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.result for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert [(bytes(found[k].text), len(found[k].removed)) for k in range(len(texts))] == expected([t.encode() for t in texts], 200)
+
+
+def test_a_long_text_in_parts_keeps_the_same_suffixes():
+    text = np.random.default_rng(5).integers(97, 105, 20_000).astype(np.uint8)
+    whole = suffix_dedup.anchors(text, np.array([0, len(text)]), 200)
+    parts = zip(*suffix_dedup.anchors_in_parts(text, np.array([0, len(text)]), 200, part=1_500), strict=True)
+    for column, pieces in zip(whole, parts, strict=True):
+        assert np.array_equal(column, np.concatenate(pieces))
+    starts = np.arange(0, len(text) - 200, 7)
+    hashes = suffix_dedup.Rolled(text).hashes(starts, starts + 200)
+    assert np.array_equal(suffix_dedup.string_hashes(text, starts, 200, part=1_500), hashes)
