@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text
-from .operators import audit, linkage, owners, panel, quality, research
+from .operators import audit, linkage, market, owners, panel, quality, research
 from .plans import full_snapshots, refresh, resume, store
 from .plans.build import NoQualitySnapshot
 from .plans.build import build_from_snapshots as _build_from_snapshots
@@ -509,6 +509,19 @@ def owner_quality_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return research.owner_quality_comparison(_linked(spark, folder), _panel(spark, folder))
 
 
+def agency_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return market.agency_survival(_panel(spark, folder))
+
+
+def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return market.market_concentration(_panel(spark, folder), shared_owner_clusters(spark, folder))
+
+
+def ownership_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    periods = audit.measure_period_parse(read_table(spark, folder, "measure_periods"))
+    return market.ownership_exposure(_panel(spark, folder), periods)
+
+
 def owner_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return owners.owner_name_resolution(_o(spark, folder))
 
