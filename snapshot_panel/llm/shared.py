@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..storage import run_folder
+from ..storage import saved as saved
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def saved(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to the cluster's shared folder and read back.
-
-    Cuts the lineage, so a lost executor costs only the tasks that ran on it,
-    and gives later joins a plain scan whose size Spark knows.
-    """
-    spark = table.sparkSession
-    path = run_folder(spark, name)
-    table.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; every other character stays."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
