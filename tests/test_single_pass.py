@@ -32,6 +32,13 @@ def counted(spark, table, column):
     return table.withColumn(column, F.udf(count, kind).asNondeterministic()(column)), seen
 
 
+def test_clusters_read_the_linked_owners_once(spark):
+    rows = [(DAYS[0], f"{k:06}", f"O{k // 2}") for k in range(10)]
+    linked, seen = counted(spark, spark.createDataFrame(rows, "snapshot_date date, ccn string, owner_id string"), "ccn")
+    assert {r.cluster_size for r in shared_owner_clusters(linked).collect()} == {2}
+    assert seen.value == len(rows)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
