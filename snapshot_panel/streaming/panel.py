@@ -3,8 +3,8 @@
 The three landed tables arrive as one stream of (table, row as JSON) in any
 batch sizes and order, late rows included. Each micro-batch
 
-1. stages its rows per table under
-   ``<store>/staged/<table>/snapshot_date=<d>/_batch=<id>``;
+1. stages its rows in one pass under
+   ``<store>/staged/table=<table>/snapshot_date=<d>/_batch=<id>``;
 2. finds the snapshot dates whose panel inputs changed: quality or owner
    dates it touched, owner dates whose bridge pairing moved, and owner dates
    whose bridge snapshot it touched (alias choice, deduplication and the
@@ -32,7 +32,7 @@ from ..operators.panel import PANEL_COLUMNS, add_lags, attach_ownership
 from ..operators.quality import prepare_quality
 from ..schema import QUALITY_FIELDS
 from ..sources.landed import DATE, alias_choices
-from ..storage import ensure_checkpoint_dir, read_parquet_if_exists
+from ..storage import read_parquet_if_exists, saved
 
 TABLES = ("quality_history", "owner_history", "enrollment_history")
 BATCH = "_batch"
@@ -42,8 +42,8 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return read_parquet_if_exists(spark, path)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def _rewrite_dates(rows: DataFrame, dates: list, path: str) -> None:
@@ -68,11 +68,13 @@ def as_row_stream(stream: DataFrame, table: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, store: str, table: str, schema: StructType, upto: int, inclusive: bool) -> DataFrame:
-    df = _read(spark, f"{store}/staged/{table}")
+    df = _read(spark, f"{store}/staged")
     if df is None:
         return spark.createDataFrame([], schema)
     keep = F.col(BATCH) <= upto if inclusive else F.col(BATCH) < upto
-    return df.where(keep).drop(BATCH).select(*schema.fieldNames())
+    # The date is read from the partition, so that filters on it skip files.
+    columns = [DATE if c == DATE else F.col(f"{table}.{c}") for c in schema.fieldNames()]
+    return df.where(keep & (F.col("table") == table)).select(*columns)
 
 
 def _dates(df: DataFrame) -> list:
@@ -82,26 +84,19 @@ def _dates(df: DataFrame) -> list:
 def process_batch(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, StructType]) -> None:
     """Apply one micro-batch of landed rows to the maintained panel."""
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    batch = batch.persist()
-    try:
-        _apply(batch, batch_id, store, schemas)
-    finally:
-        batch.unpersist()
-
-
-def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, StructType]) -> None:
-    spark = batch.sparkSession
-    arrived = {}
-    for table in TABLES:
-        rows = batch.where(F.col("table") == table).select(F.from_json("row", schemas[table]).alias("r")).select("r.*")
-        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        # Staged by date and batch: later batches read only the dates they
-        # touch, and a replay rewrites exactly its own partitions.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            DATE, BATCH
-        ).parquet(f"{store}/staged/{table}")
-        arrived[table] = _dates(rows)
+    # Each row has the values of its own table. Staged by date and batch: later
+    # batches read only the dates they touch, and a replay rewrites exactly its
+    # own partitions.
+    own = [F.when(F.col("table") == t, F.from_json("row", schemas[t])).alias(t) for t in TABLES]
+    rows = batch.select("table", *own).select(
+        "*", F.coalesce(*[F.col(f"{t}.{DATE}") for t in TABLES]).alias(DATE), F.lit(batch_id).cast("long").alias(BATCH)
+    )
+    _replace_partitions(rows, f"{store}/staged", "table", DATE, BATCH)
+    staged = _read(spark, f"{store}/staged")
+    if staged is None:
+        return
+    landed = staged.where(F.col(BATCH) == batch_id).select("table", DATE).distinct().collect()
+    arrived = {t: [r[DATE] for r in landed if r["table"] == t] for t in TABLES}
     now = {t: _staged(spark, store, t, schemas[t], batch_id, True) for t in TABLES}
     before = {t: _staged(spark, store, t, schemas[t], batch_id, False) for t in TABLES}
 
@@ -127,17 +122,17 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
     quality = prepare_quality(now["quality_history"].where(F.col(DATE).isin(dates)))
     owners = owner_records(now["owner_history"].where(F.col(DATE).isin(dates)))
     linked = bridge_join(owners, bridge_distinct(now["enrollment_history"]), pairing)
-    base = attach_ownership(quality, prepare_ownership(linked)).checkpoint()
+    base = saved(attach_ownership(quality, prepare_ownership(linked)), "panel-base")
     agencies = base.select("ccn")
     stored = _read_rows(spark, f"{store}/base")
     if stored is not None:
         # Agencies that these dates no longer have lose their rows there.
         agencies = agencies.union(stored.where(F.col(DATE).isin(dates)).select("ccn"))
-    agencies = agencies.distinct().checkpoint()
+    agencies = saved(agencies.distinct(), "panel-agencies")
     _rewrite_dates(base, dates, f"{store}/base")
 
     history = _read_rows(spark, f"{store}/base").join(agencies, "ccn", "left_semi")
-    fresh = add_lags(history.select(*PANEL_COLUMNS[:11])).checkpoint()
+    fresh = saved(add_lags(history.select(*PANEL_COLUMNS[:11])), "panel-fresh")
     current = _read_rows(spark, f"{store}/panel")
     if current is None:
         _rewrite_dates(fresh, dates, f"{store}/panel")
@@ -149,7 +144,7 @@ def _apply(batch: DataFrame, batch_id: int, store: str, schemas: dict[str, Struc
         return
     touched = F.col(DATE).isin(changed_dates)
     kept = current.where(touched).join(agencies, "ccn", "left_anti").select(*PANEL_COLUMNS)
-    rewritten = kept.unionByName(fresh.where(touched)).checkpoint()
+    rewritten = saved(kept.unionByName(fresh.where(touched)), "panel-rewritten")
     _rewrite_dates(rewritten, changed_dates, f"{store}/panel")
 
 
