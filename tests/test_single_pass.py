@@ -48,3 +48,24 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     table = saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert not shuffle_files() - before
     assert table.count() == 7
+
+
+@pytest.mark.parametrize(
+    ("job", "stream", "tables"),
+    [
+        (jobs.streaming_page_ingest, page_stream, ("api_pages",)),
+        (jobs.incremental_panel_update, panel_stream, panel_stream.TABLES),
+    ],
+)
+def test_small_files_share_a_batch(spark, small, scratch, monkeypatch, job, stream, tables):
+    for table in tables:
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    batches, process = [], stream.process_batch
+
+    def counting(batch, batch_id, *rest):
+        batches.append(batch_id)
+        process(batch, batch_id, *rest)
+
+    monkeypatch.setattr(stream, "process_batch", counting)
+    assert job(spark, scratch).count() > 0
+    assert batches == [0]
