@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.landed import DATE
+from ..storage import saved
 from .panel import PANEL_COLUMNS
 
 OUTCOMES = ("quality_star", "survey_star")
@@ -70,7 +71,8 @@ def _date_effects(rows: DataFrame) -> list[tuple]:
         for r in shared:
             if r["outcome"] == outcome:
                 system[place[r["a"]], place[r["b"]]] -= r["weight"]
-        fitted = np.linalg.pinv(system) @ np.array([[r["rating"], r["owned"]] for r in own]) if own else []
+        # All dates moved alike leave the fit as it is; without a clear cut-off that direction is rounding error, magnified.
+        fitted = np.linalg.pinv(system, rcond=1e-10) @ np.array([[r["rating"], r["owned"]] for r in own]) if own else []
         effects += [(outcome, r[DATE], *map(float, pair)) for r, pair in zip(own, fitted, strict=True)]
     return effects
 
@@ -91,6 +93,8 @@ def ownership_effect_estimate(panel: DataFrame) -> DataFrame:
         .select("ccn", DATE, "owned", "r.outcome", "r.rating")
         .where("rating is not null")
     )
+    # Several aggregations read these rows; written out, the panel is built once.
+    rows = saved(rows, "ratings-with-owners")
     effects = spark.createDataFrame(_date_effects(rows), f"outcome string, {DATE} date, of_rating double, of_owned double")
     agency = Window.partitionBy("outcome", "ccn")
     left = rows.join(effects, ["outcome", DATE]).select(

@@ -39,6 +39,15 @@ def test_clusters_read_the_linked_owners_once(spark):
     assert seen.value == len(rows)
 
 
+def test_the_effect_estimate_reads_the_panel_once(spark):
+    rows = [(f"{a:06}", day, a % 2 == 1 and k > 0, 1, 3.0 + (a % 2) * k, 2.0) for a in range(4) for k, day in enumerate(DAYS)]
+    schema = "ccn string, snapshot_date date, any_financial_owner boolean, owner_count long, quality_star double, survey_star double"
+    panel, seen = counted(spark, spark.createDataFrame(rows, schema), "ccn")
+    found = {r.outcome: r for r in ownership_effect_estimate(panel).collect()}
+    assert found["quality_star"].estimate == pytest.approx(1.5)
+    assert seen.value == len(rows)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
