@@ -48,6 +48,15 @@ def test_the_effect_estimate_reads_the_panel_once(spark):
     assert seen.value == len(rows)
 
 
+def test_new_snapshots_read_the_pulled_records_once(spark):
+    rows = [("hha_quality", DAYS[0], "d", f"r{k // 2}", k % 2, {"ccn": str(k)}) for k in range(5)]
+    schema = "source_key string, snapshot_date date, source_dataset_id string, request_key string, row_ordinal long, record map<string,string>"
+    records, seen = counted(spark, spark.createDataFrame(rows, schema), "request_key")
+    landed = new_snapshots({}, records)["hha_quality"]
+    assert sorted((r.row_ordinal, r.ccn) for r in landed.collect()) == [(k, str(k)) for k in range(5)]
+    assert seen.value == len(rows)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
