@@ -68,6 +68,12 @@ def test_saved_tables_leave_no_shuffle_files(spark):
     assert table.count() == 7
 
 
+def test_records_of_files_are_not_compared_for_repeats(spark):
+    table = spark.createDataFrame([(DAYS[0], 0, "7", ["ccn"])], f"snapshot_date date, row_ordinal long, ccn string, {CARRIED} array<string>")
+    plan = conform(table, (Field("ccn", ("ccn",)),))._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(struct" not in plan
+
+
 @pytest.mark.parametrize(
     ("job", "stream", "tables"),
     [
