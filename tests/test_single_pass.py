@@ -74,6 +74,12 @@ def test_records_of_files_are_not_compared_for_repeats(spark):
     assert "min(struct" not in plan
 
 
+def test_revisions_build_no_later_dates(spark, small, monkeypatch):
+    monkeypatch.setattr(jobs.research, "panel_revisions", lambda old, new, as_of: new)
+    newest = jobs.panel_revisions(spark, small, "2025-02-01 00:00:00").agg(F.max("snapshot_date")).first()[0]
+    assert newest <= dt.date(2025, 2, 1)
+
+
 @pytest.mark.parametrize(
     ("job", "stream", "tables"),
     [
