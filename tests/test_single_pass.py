@@ -39,6 +39,14 @@ def test_clusters_read_the_linked_owners_once(spark):
     assert seen.value == len(rows)
 
 
+def test_firms_read_the_owner_names_once(spark):
+    rows = [(DAYS[0], k, f"H{k // 2}", f"FIRM {k % 3}", dt.datetime(2030, 1, 2, 8)) for k in range(6)]
+    schema = "snapshot_date date, row_ordinal long, associate_id_owner string, organization_name_owner string, landed_at timestamp_ntz"
+    history, seen = counted(spark, spark.createDataFrame(rows, schema), "organization_name_owner")
+    assert {r.firm_id for r in owner_name_resolution(history).collect()} == {"H0"}
+    assert seen.value == len(rows)
+
+
 def test_the_effect_estimate_reads_the_panel_once(spark):
     rows = [(f"{a:06}", day, a % 2 == 1 and k > 0, 1, 3.0 + (a % 2) * k, 2.0) for a in range(4) for k, day in enumerate(DAYS)]
     schema = "ccn string, snapshot_date date, any_financial_owner boolean, owner_count long, quality_star double, survey_star double"
