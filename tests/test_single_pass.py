@@ -4,6 +4,7 @@ The rows here are made up for the tests.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from snapshot_panel import jobs
 from snapshot_panel.operators.owners import owner_name_resolution, shared_owner_clusters
 from snapshot_panel.operators.research import ownership_effect_estimate
-from snapshot_panel.plans.refresh import new_snapshots
+from snapshot_panel.plans.refresh import new_snapshots, refresh_history
 from snapshot_panel.sources.landed import CARRIED, Field, conform
 from snapshot_panel.storage import saved
 from snapshot_panel.streaming import pages as page_stream
@@ -65,6 +66,21 @@ def test_new_snapshots_read_the_pulled_records_once(spark):
     assert seen.value == len(rows)
 
 
+def test_a_refresh_parses_the_pages_once(spark, scratch):
+    bodies = ({"results": [{"C-C N": "1", "State": "TX"}, {"C-C N": "2"}]}, {"results": [{"C-C N": "3"}, 7]}, {"results": []})
+    at = dt.datetime(2030, 1, 2, 8)
+    rows = [("hha_quality", "pdc", "d", DAYS[0], "r", 2 * k, 2, at, 200, json.dumps(body)) for k, body in enumerate(bodies)]
+    schema = (
+        "source_key string, portal string, dataset_id string, run_date date, request_key string, page_offset long, "
+        "page_limit int, fetched_at timestamp_ntz, http_status int, body string"
+    )
+    api, seen = counted(spark, spark.createDataFrame(rows, schema), "body")
+    landed = refresh_history(spark, api, {}, scratch)["hha_quality"]
+    found = sorted((r.row_ordinal, r.c_c_n, r.state) for r in landed.collect())
+    assert found == [(0, "1", "TX"), (1, "2", None), (2, "3", None), (3, None, None)]
+    assert seen.value == len(rows)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
