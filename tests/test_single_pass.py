@@ -13,7 +13,7 @@ from snapshot_panel import jobs
 from snapshot_panel.operators.owners import owner_name_resolution, shared_owner_clusters
 from snapshot_panel.operators.research import ownership_effect_estimate
 from snapshot_panel.plans.refresh import new_snapshots, refresh_history
-from snapshot_panel.sources.landed import CARRIED, Field, conform
+from snapshot_panel.sources.landed import CARRIED, Field, conform, distinct_records
 from snapshot_panel.storage import saved
 from snapshot_panel.streaming import pages as page_stream
 from snapshot_panel.streaming import panel as panel_stream
@@ -81,6 +81,15 @@ def test_a_refresh_parses_the_pages_once(spark, scratch):
     assert seen.value == len(rows)
 
 
+def test_records_are_sorted_once_to_find_repeats(spark):
+    rows = [(DAYS[0], 0, "7", dt.datetime(2030, 1, 2, 9)), (DAYS[0], 0, "8", dt.datetime(2030, 1, 2, 8))]
+    table = spark.createDataFrame(rows, "snapshot_date date, row_ordinal long, ccn string, landed_at timestamp_ntz")
+    records = distinct_records(table)
+    assert [r.ccn for r in records.collect()] == ["8"]
+    plan = distinct_records(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def shuffle_files():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
